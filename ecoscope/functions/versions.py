@@ -47,30 +47,24 @@ def _ident_key(ids: Column) -> Column:
     )
 
 
-def parse_version(raw: Column) -> Column:
-    """struct(version, is_prerelease, key) of a raw version string; all NULL if it is no version."""
+def _parts(raw: Column) -> dict[str, Column]:
+    """Cleaned text, prerelease flag and sort key of a raw version string (NULL if it is no version)."""
     strict = raw.rlike(STRICT_PATTERN)
     loose = raw.rlike(LOOSE_PATTERN)
 
     def grp(i: int) -> Column:
         return F.regexp_extract(raw, STRICT_PATTERN, i)
 
-    s_major, s_minor, s_patch = grp(1), grp(2), grp(3)
-    s_has_pre = grp(4) != ""
-    s_pre = grp(5)
-    s_has_build = grp(6) != ""
-    s_build = grp(7)
-    l_major = F.regexp_extract(raw, LOOSE_PATTERN, 1)
-    l_minor = F.regexp_extract(raw, LOOSE_PATTERN, 2)
-    l_patch = F.regexp_extract(raw, LOOSE_PATTERN, 3)
-
-    major = F.when(strict, s_major).when(loose, l_major)
-    minor = F.when(strict, s_minor).when(loose, l_minor)
-    patch = F.when(strict, F.when(s_patch == "", F.lit("0")).otherwise(s_patch)).when(loose, l_patch)
-    has_pre = F.when(strict, s_has_pre).when(loose, F.lit(False))
-    has_build = F.when(strict, s_has_build).when(loose, F.lit(False))
-    pre = F.when(strict, s_pre).otherwise(F.lit(""))
-    build = F.when(strict, s_build).otherwise(F.lit(""))
+    def lgrp(i: int) -> Column:
+        return F.regexp_extract(raw, LOOSE_PATTERN, i)
+
+    major = F.when(strict, grp(1)).when(loose, lgrp(1))
+    minor = F.when(strict, grp(2)).when(loose, lgrp(2))
+    patch = F.when(strict, F.when(grp(3) == "", F.lit("0")).otherwise(grp(3))).when(loose, lgrp(3))
+    has_pre = F.when(strict, grp(4) != "").when(loose, F.lit(False))
+    has_build = F.when(strict, grp(6) != "").when(loose, F.lit(False))
+    pre = F.when(strict, grp(5)).otherwise(F.lit(""))
+    build = F.when(strict, grp(7)).otherwise(F.lit(""))
 
     core = F.concat_ws(".", _strip_zeros(major), _strip_zeros(minor), _strip_zeros(patch))
     text = F.concat(
@@ -88,16 +82,20 @@ def parse_version(raw: Column) -> Column:
         F.when(has_build, F.concat(F.lit(" "), _ident_key(build))).otherwise(F.lit("")),
     )
     ok = strict | loose
-    return F.struct(
-        F.when(ok, text).alias("version"),
-        F.when(ok, has_pre).alias("is_prerelease"),
-        F.when(ok, key).alias("key"),
+    return {"version": F.when(ok, text), "is_prerelease": F.when(ok, has_pre), "key": F.when(ok, key)}
+
+
+def parse_version(raw: Column) -> Column:
+    """struct(version, is_prerelease, key) of a raw version string; all NULL if it is no version."""
+    p = _parts(raw)
+    return F.named_struct(
+        F.lit("version"), p["version"], F.lit("is_prerelease"), p["is_prerelease"], F.lit("key"), p["key"]
     )
 
 
 def version_key(raw: Column) -> Column:
     """Sortable key of a raw version string, NULL if it is no version."""
-    return parse_version(raw)["key"]
+    return _parts(raw)["key"]
 
 
 def in_range(key: Column, lo_key: Column, hi_key: Column) -> Column:

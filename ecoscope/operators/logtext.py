@@ -56,7 +56,7 @@ def phase_timings(logs: DataFrame) -> DataFrame:
 
 def first_error_line(logs: DataFrame) -> DataFrame:
     """(run_id, line_no, first_error): the first line starting with ERROR: after leading blanks."""
-    numbered = F.transform(log_lines_of(F.col("log")), lambda x, i: F.struct((i + 1).alias("i"), x.alias("x")))
+    numbered = F.transform(log_lines_of(F.col("log")), lambda x, i: F.named_struct(F.lit("i"), i + 1, F.lit("x"), x))
     hit = F.get(F.filter(numbered, lambda s: s["x"].rlike(r"^[ \t]*ERROR:")), 0)
     return logs.select(
         "run_id", hit["i"].cast("int").alias("line_no"), hit["x"].alias("first_error")
