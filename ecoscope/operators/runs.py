@@ -101,27 +101,25 @@ def _utf8_prefix(line: Column, n_bytes: Column) -> Column:
     return F.when(n_bytes <= 0, F.lit("")).otherwise(F.coalesce(*candidates))
 
 
-def log_assemble(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
-    """(run_id, log, over_limit, n_lines, bytes) from streamed log lines.
+def line_offsets(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Byte offsets of the lines that matter for a capped log, and per-run totals.
 
-    Lines are distinct (run_id, line_no), joined in line_no order up to and
-    including the first line that takes the running UTF-8 size above the run's
-    limit; an oversized log keeps the characters starting before byte ``limit``.
+    Returns ``(kept, totals)``. ``kept`` has (run_id, line_no, ts, line, nbytes,
+    start, limit, run_over): the distinct lines whose start offset is at most the
+    run's limit, so the first line crossing the limit is included. ``totals`` has
+    (run_id, n_lines, bytes, limit) over all distinct lines.
 
     The running size is a two-level prefix sum so that one huge run is spread
     over many tasks: lines are grouped into chunks of ``chunk`` line numbers,
     chunk totals get a prefix per run, and lines get a prefix within their chunk.
-    Chunks that start past the limit are dropped before any line is collected,
-    so a run's collected text is bounded by its limit plus one line.
-
-    ``limits`` has (run_id, log_limit), one row per run; missing limits use 1 MiB.
+    Chunks that start past the limit are dropped before any line is kept.
     """
     lines = (
-        log_lines.select("run_id", "line_no", "line")
+        log_lines.select("run_id", "line_no", "ts", "line")
         .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk)))
         .repartition("run_id", "chunk")
     )
-    same_line = Window.partitionBy("run_id", "chunk", "line_no").orderBy("line")
+    same_line = Window.partitionBy("run_id", "chunk", "line_no").orderBy("ts", "line")
     lines = (
         lines.withColumn("_dup", F.row_number().over(same_line))
         .where(F.col("_dup") == 1)
@@ -143,8 +141,8 @@ def log_assemble(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUN
         .withColumn("chunk_start", F.coalesce(F.sum("chunk_bytes").over(run_order), F.lit(0)))
     )
     totals = chunks.groupBy("run_id").agg(
-        F.sum("chunk_lines").alias("n_lines"),
-        F.sum("chunk_bytes").alias("bytes"),
+        F.sum("chunk_lines").cast("long").alias("n_lines"),
+        F.sum("chunk_bytes").cast("long").alias("bytes"),
         F.first("limit").alias("limit"),
     )
     live_chunks = (
@@ -156,7 +154,23 @@ def log_assemble(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUN
         lines.join(live_chunks, ["run_id", "chunk"])
         .withColumn("start", F.col("chunk_start") + F.col("chunk_before"))
         .where(F.col("start") <= F.col("limit"))
+        .select("run_id", "line_no", "ts", "line", "nbytes", "start", "limit", "run_over")
     )
+    return kept, totals
+
+
+def log_assemble(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
+    """(run_id, log, over_limit, n_lines, bytes) from streamed log lines.
+
+    Lines are distinct (run_id, line_no), joined in line_no order up to and
+    including the first line that takes the running UTF-8 size above the run's
+    limit; an oversized log keeps the characters starting before byte ``limit``.
+    A run's collected text is bounded by its limit plus one line, whatever the
+    size of the run (see ``line_offsets``).
+
+    ``limits`` has (run_id, log_limit), one row per run; missing limits use 1 MiB.
+    """
+    kept, totals = line_offsets(log_lines, limits, chunk)
     # In an oversized log only characters starting at byte positions up to
     # limit-1 survive; ``room`` is how many of a line's positions qualify.
     room = F.col("limit") - 1 - F.col("start")
@@ -177,11 +191,17 @@ def log_assemble(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUN
         "run_id",
         F.coalesce("log", F.lit("")).alias("log"),
         (F.col("bytes") > F.col("limit")).alias("over_limit"),
-        F.col("n_lines").cast("long").alias("n_lines"),
-        F.col("bytes").cast("long").alias("bytes"),
+        "n_lines",
+        "bytes",
     )
 
 
+def log_limit_crossings(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
+    """(run_id, ts): the line that first takes each run's log above its limit."""
+    kept, _ = line_offsets(log_lines, limits, chunk)
+    return kept.where(F.col("start") + F.col("nbytes") > F.col("limit")).select("run_id", "ts")
+
+
 def run_limits(test_runs: DataFrame) -> DataFrame:
     """(run_id, log_limit), one row per run."""
     return test_runs.select("run_id", "log_limit").dropDuplicates(["run_id"])

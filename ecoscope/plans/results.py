@@ -165,3 +165,54 @@ def trace_reconcile(spark: SparkSession, root: str) -> DataFrame:
         .join(logs.withColumnRenamed("run_id", "rerun_id"), "rerun_id", "left")
     )
     return L.trace_reconcile(crashes, reruns)
+
+
+RESULT_COLUMNS = ["configuration", "package", "version", "status", "reason", "duration", "input_output", "log"]
+DEFAULT_EVALUATION = "eval-2026-03-02-7f3a"
+
+
+def results_finalize(spark: SparkSession, root: str, evaluation: str = DEFAULT_EVALUATION) -> DataFrame:
+    """Whole result job for one evaluation: last attempts with reconciled traces, plus skip rows.
+
+    Last attempts take the reconciled log where a crash was re-run under tracing;
+    skip rows of the admission step are added for (configuration, package) pairs
+    without an attempt. The result table is partitioned by evaluation and
+    configuration; rows of the evaluation replace earlier rows of the same key,
+    and keys the new result lacks are kept, so a rerun with the same input leaves
+    the same table. Returns the evaluation's rows of the written table.
+    """
+    from ecoscope.plans.registry import skip_rows
+    from ecoscope.session import cut_lineage, output_dir, path_exists
+
+    att = attempts(spark, root).where(F.col("evaluation") == evaluation)
+    last = A.keep_last_attempt(att.select(*LAST_COLUMNS))
+    runs = read(spark, root, "test_runs")
+    logs = R.run_logs(runs, assembled_logs(spark, root))
+    reconciled = trace_reconcile(spark, root).select("run_id", F.col("log").alias("reconciled"))
+    rows = (
+        last.join(logs, "run_id", "left")
+        .join(reconciled, "run_id", "left")
+        .withColumn("log", F.coalesce("reconciled", "log"))
+        .select(*RESULT_COLUMNS)
+    )
+    skips = (
+        skip_rows(spark, root)
+        .join(rows.select("configuration", "package"), ["configuration", "package"], "left_anti")
+        .withColumn("log", F.lit(None).cast("string"))
+        .select(*RESULT_COLUMNS)
+    )
+    new = rows.unionByName(skips).withColumn("evaluation", F.lit(evaluation))
+    target = output_dir(spark, root, "results")
+    keys = ["evaluation", "configuration", "package"]
+    merged = new
+    if path_exists(spark, target):
+        old = spark.read.parquet(target).where(F.col("evaluation") == evaluation)
+        kept = old.join(new.select(*keys), keys, "left_anti").select(*new.columns)
+        merged = cut_lineage(new.unionByName(kept))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("evaluation", "configuration")
+        .parquet(target)
+    )
+    return spark.read.parquet(target).where(F.col("evaluation") == evaluation).select(*RESULT_COLUMNS)
