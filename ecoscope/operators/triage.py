@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from ecoscope.functions.logrules import NETWORK_FLAGS
 
-_S, _R = F.col("status"), F.col("reason")
+
+def _status() -> Column:
+    return F.col("status")
+
+
+def _reason() -> Column:
+    return F.col("reason")
 
 
 def _flag(name: str) -> Column:
@@ -49,28 +55,28 @@ def exit_outcome(runs: DataFrame) -> DataFrame:
 
 def inactivity_override(runs: DataFrame) -> DataFrame:
     """Stage 2: an inactivity kill whose log shows the work had ended takes that outcome."""
-    idle_kill = (_S == "kill") & (_R == "inactivity")
+    idle_kill = (_status() == "kill") & (_reason() == "inactivity")
     new_status = (
         F.when(_flag("testing_completed"), F.lit("test"))
         .when(_flag("loading_completed"), F.lit("load"))
         .when(_flag("phase_failed"), F.lit("fail"))
     )
     hit = idle_kill & new_status.isNotNull()
-    return _set(runs, F.when(hit, new_status).otherwise(_S), F.when(hit, F.lit(None).cast("string")).otherwise(_R))
+    return _set(runs, F.when(hit, new_status).otherwise(_status()), F.when(hit, F.lit(None).cast("string")).otherwise(_reason()))
 
 
 def skip_detect(runs: DataFrame) -> DataFrame:
     """Stage 3: uninstallable and untestable packages, overriding exit-code crashes."""
-    open_ = _S != "kill"
+    open_ = _status() != "kill"
     not_installed = ~F.coalesce(F.col("installed"), F.lit(False))
     reason = F.when(not_installed, F.lit("uninstallable")).when(_flag("untestable"), F.lit("untestable"))
     hit = open_ & reason.isNotNull()
-    return _set(runs, F.when(hit, F.lit("skip")).otherwise(_S), F.when(hit, reason).otherwise(_R))
+    return _set(runs, F.when(hit, F.lit("skip")).otherwise(_status()), F.when(hit, reason).otherwise(_reason()))
 
 
 def crash_detect(runs: DataFrame) -> DataFrame:
     """Stages 4 and 5: crash signatures, even after a clean exit; GC frames refine segfaults."""
-    open_ = _S != "kill"
+    open_ = _status() != "kill"
     reason = (
         F.when(_flag("gc_error"), F.lit("gc_corruption"))
         .when(_flag("codegen"), F.lit("codegen"))
@@ -80,7 +86,7 @@ def crash_detect(runs: DataFrame) -> DataFrame:
         .when(_flag("segv_signal") | _flag("segv_received"), F.lit("segfault"))
     )
     hit = open_ & reason.isNotNull()
-    staged = _set(runs, F.when(hit, F.lit("crash")).otherwise(_S), F.when(hit, reason).otherwise(_R))
+    staged = _set(runs, F.when(hit, F.lit("crash")).otherwise(_status()), F.when(hit, reason).otherwise(_reason()))
     gc = (F.col("status") == "crash") & (F.col("reason") == "segfault") & _flag("gc_frame")
     return staged.withColumn("reason", F.when(gc, F.lit("gc_corruption")).otherwise(F.col("reason")))
 
@@ -102,7 +108,7 @@ def failure_reason(runs: DataFrame) -> DataFrame:
         .when(_flag("errored_testing"), F.when(test_failures, F.lit("test_failures")).otherwise(F.lit("test_errors")))
         .otherwise(F.lit("unknown"))
     )
-    return runs.withColumn("reason", F.when(_S == "fail", reason).otherwise(_R))
+    return runs.withColumn("reason", F.when(_status() == "fail", reason).otherwise(_reason()))
 
 
 STAGES = [exit_outcome, inactivity_override, skip_detect, crash_detect, failure_reason]
