@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecoscope.operators.triage import exit_outcome
+
 SLOT = ["evaluation", "configuration", "package"]
 OK_STATUSES = ["test", "load"]
 BAD_STATUSES = ["fail", "crash", "kill"]
@@ -82,6 +84,44 @@ def keep_last_attempt(attempts: DataFrame, keys: list[str] = SLOT) -> DataFrame:
     return attempts.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*attempts.columns)
 
 
+def compiled_merge(stages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Fold each compiled-mode run's compile stage into its test attempt.
+
+    ``stages`` has one row per compile stage: ``run_id`` of the test stage it
+    precedes, ``exit_code``, ``kill_reason`` and the stage's ``log``. The stage
+    is judged by the exit-code rules alone. A failed compile becomes
+    ``fail/uncompilable``; a crashed or killed one keeps its reason; all three
+    replace the test outcome with no version, zero duration, zero input/output
+    and the compile log. After a successful compile the test outcome stands and
+    the compile log is put before the test log. Attempts without a compile
+    stage pass unchanged. Stage rows delivered twice count once; a shuffle join
+    on the unique ``run_id``.
+    """
+    judged = exit_outcome(stages.dropDuplicates(["run_id"]).withColumn("goal", F.lit("compiled"))).select(
+        "run_id",
+        F.col("status").alias("_c_status"),
+        F.col("reason").alias("_c_reason"),
+        F.col("log").alias("_c_log"),
+    )
+    j = attempts.join(judged, "run_id", "left")
+    failed = F.col("_c_status").isin(*BAD_STATUSES)
+    log = F.col("log")
+    merged = {
+        "status": F.when(failed, F.col("_c_status")).otherwise(F.col("status")),
+        "reason": F.when(F.col("_c_status") == "fail", F.lit("uncompilable"))
+        .when(failed, F.col("_c_reason"))
+        .otherwise(F.col("reason")),
+        "version": F.when(failed, F.lit(None).cast("string")).otherwise(F.col("version")),
+        "duration": F.when(failed, F.lit(0.0)).otherwise(F.col("duration")),
+        "input_output": F.when(failed, F.lit(0).cast("long")).otherwise(F.col("input_output")),
+        "log": F.when(failed, F.col("_c_log"))
+        .when(F.col("_c_log").isNull(), log)
+        .when(log.isNull(), F.col("_c_log"))
+        .otherwise(F.concat(F.col("_c_log"), log)),
+    }
+    return j.withColumns({k: v for k, v in merged.items() if k in attempts.columns}).select(*attempts.columns)
+
+
 def reason_summary(last: DataFrame) -> DataFrame:
     """Packages per (evaluation, configuration, status, reason) with severity, most severe first."""
     return (

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecoscope.operators import attempts as A
 from ecoscope.operators import runs as R
 from ecoscope.operators import triage
 from ecoscope.session import output_dir
@@ -109,6 +110,15 @@ def attempts(spark: SparkSession, root: str, with_log: bool = False) -> DataFram
     return att.join(logs, "run_id", "left")
 
 
+def compiled_attempts(spark: SparkSession, root: str, stages: DataFrame) -> DataFrame:
+    """Attempts with their logs, compile stages of compiled-mode runs folded in.
+
+    ``stages`` holds the compile stages as ``(run_id, exit_code, kill_reason, log)``.
+    """
+    att = attempts(spark, root, with_log=True).select(*ATTEMPT_COLUMNS, "log")
+    return A.compiled_merge(stages, att)
+
+
 def run_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Whole ingest: classify finished runs and write the attempts table by evaluation.
 

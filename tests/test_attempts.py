@@ -69,3 +69,38 @@ def test_reason_summary_severity(spark):
     assert sev[("c", "abort")] == 2 and sev[("c", None)] == 1
     odd = spark.createDataFrame([("zzz",)], "reason string").select(A.severity(F.col("reason")).alias("s")).first()[0]
     assert odd == 2147483647
+
+
+def test_compiled_merge(spark):
+    cols = "run_id long, version string, status string, reason string, duration double, input_output long, log string"
+    att = spark.createDataFrame(
+        [
+            (1, "1.0.0", "test", None, 10.0, 5, "tests ran\n"),
+            (2, "1.0.0", "test", None, 10.0, 5, "tests ran\n"),
+            (3, "1.0.0", "fail", "test_failures", 10.0, 5, "tests failed\n"),
+            (4, "2.0.0", "fail", "test_failures", 12.0, 6, "tests failed\n"),
+            (5, "2.0.0", "test", None, 12.0, 6, "tests ran\n"),
+            (6, "2.0.0", "load", None, 3.0, 1, None),
+        ],
+        cols,
+    )
+    stages = spark.createDataFrame(
+        [
+            (1, 1, None, "compile failed\n"),
+            (2, 139, None, "segfault\n"),
+            (3, None, "time_limit", "compiling\n"),
+            (3, None, "time_limit", "compiling\n"),
+            (4, 0, None, "compiled\n"),
+            (6, 0, None, "compiled\n"),
+        ],
+        "run_id long, exit_code int, kill_reason string, log string",
+    )
+    got = {r["run_id"]: tuple(r)[1:] for r in A.compiled_merge(stages, att).collect()}
+    assert got == {
+        1: (None, "fail", "uncompilable", 0.0, 0, "compile failed\n"),
+        2: (None, "crash", "segfault", 0.0, 0, "segfault\n"),
+        3: (None, "kill", "time_limit", 0.0, 0, "compiling\n"),
+        4: ("2.0.0", "fail", "test_failures", 12.0, 6, "compiled\ntests failed\n"),
+        5: ("2.0.0", "test", None, 12.0, 6, "tests ran\n"),
+        6: ("2.0.0", "load", None, 3.0, 1, "compiled\n"),
+    }
