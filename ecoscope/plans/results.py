@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ecoscope.operators import attempts as A
 from ecoscope.operators import logtext as L
 from ecoscope.operators import runs as R
+from ecoscope.operators import suggest as S
 from ecoscope.operators import timeline as TL
 from ecoscope.plans.runs import assembled_logs, attempts, classified, run_facts
+from ecoscope.session import cut_lineage
 from ecoscope.sources import read
 
 LAST_COLUMNS = [
@@ -216,3 +218,33 @@ def results_finalize(spark: SparkSession, root: str, evaluation: str = DEFAULT_E
         .parquet(target)
     )
     return spark.read.parquet(target).where(F.col("evaluation") == evaluation).select(*RESULT_COLUMNS)
+
+
+def failure_tokens(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Failed attempts and the distinct log words of each, materialised once.
+
+    Words are taken where each log lives, before any shuffle, and only the
+    (run_id, token) pairs of failed runs are kept.
+    """
+    fails = attempts(spark, root).where(F.col("status") == "fail").select(
+        "run_id", "evaluation", "configuration", "package", "reason"
+    )
+    runs = read(spark, root, "test_runs")
+    words = R.per_run_from_logs(runs, assembled_logs(spark, root), S.log_tokens, key=["run_id", "token"])
+    tokens = cut_lineage(words.join(fails.select("run_id"), "run_id", "left_semi"))
+    return fails, tokens
+
+
+def unknown_failure_triage(spark: SparkSession, root: str) -> DataFrame:
+    """A suggested reason, with its probability, for every failure the log rules call unknown.
+
+    Learns from the failures whose reason the rules found (see ``suggest``).
+    """
+    fails, tokens = failure_tokens(spark, root)
+    labels = fails.where(F.col("reason") != "unknown").select("run_id", "reason")
+    model, reasons = S.fit(tokens, labels)
+    unknown = fails.where(F.col("reason") == "unknown")
+    scored = S.suggest(tokens.join(unknown.select("run_id"), "run_id", "left_semi"), model, reasons)
+    return unknown.drop("reason").join(scored, "run_id", "left").withColumn(
+        "n_tokens", F.coalesce("n_tokens", F.lit(0).cast("long"))
+    )
