@@ -25,6 +25,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecoscope.session import cut_lineage
+
 SMOOTHING = 1.0
 # Tokens must occur in this many training runs to enter the vocabulary.
 MIN_RUNS = 2
@@ -54,10 +56,10 @@ def fit(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, list]:
     constants as rows of (reason, runs, log_prior, log_denominator).
     """
     labelled = tokens.join(labels, "run_id")
-    counts = labelled.groupBy("token", "reason").agg(F.count("*").alias("n"))
+    counts = cut_lineage(labelled.groupBy("token", "reason").agg(F.count("*").alias("n")))
     vocab = counts.groupBy("token").agg(F.sum("n").alias("runs")).where(F.col("runs") >= MIN_RUNS)
-    counts = counts.join(vocab.select("token"), "token", "left_semi")
-    n_vocab = vocab.count()
+    counts = cut_lineage(counts.join(vocab.select("token"), "token", "left_semi"))
+    n_vocab = counts.select("token").distinct().count()
     totals = counts.groupBy("reason").agg(F.sum("n").alias("total"))
     priors = labels.groupBy("reason").agg(F.count("*").alias("runs"))
     consts = priors.join(totals, "reason", "left").collect()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoscope.operators import attempts as A
+from ecoscope.operators import forecast as FC
 from ecoscope.operators import logtext as L
 from ecoscope.operators import runs as R
 from ecoscope.operators import suggest as S
@@ -226,8 +227,10 @@ def failure_tokens(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     Words are taken where each log lives, before any shuffle, and only the
     (run_id, token) pairs of failed runs are kept.
     """
-    fails = attempts(spark, root).where(F.col("status") == "fail").select(
-        "run_id", "evaluation", "configuration", "package", "reason"
+    fails = cut_lineage(
+        attempts(spark, root).where(F.col("status") == "fail").select(
+            "run_id", "evaluation", "configuration", "package", "reason"
+        )
     )
     runs = read(spark, root, "test_runs")
     words = R.per_run_from_logs(runs, assembled_logs(spark, root), S.log_tokens, key=["run_id", "token"])
@@ -248,3 +251,15 @@ def unknown_failure_triage(spark: SparkSession, root: str) -> DataFrame:
     return unknown.drop("reason").join(scored, "run_id", "left").withColumn(
         "n_tokens", F.coalesce("n_tokens", F.lit(0).cast("long"))
     )
+
+
+def duration_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast CPU seconds of every job from earlier evaluations, to size limits and order work.
+
+    Jobs are all runs' (evaluation, configuration, package), queued and running
+    ones included; durations come from the classified attempts that passed.
+    """
+    runs = R.distinct_runs(read(spark, root, "test_runs").select("run_id", *FC.JOB_KEYS, "attempt", "time_limit"))
+    jobs = runs.groupBy(*FC.JOB_KEYS).agg(F.max_by("time_limit", "attempt").alias("time_limit"))
+    durations = FC.successful_durations(attempts(spark, root))
+    return FC.duration_forecast(jobs, durations, _eval_starts(spark, root))
