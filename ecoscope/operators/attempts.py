@@ -285,9 +285,18 @@ def approx_failing_packages(classified: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def failure_attribution(last: DataFrame, closure: DataFrame) -> DataFrame:
-    """Split failures into root causes and those with a failing transitive dependency."""
+    """Split failures into root causes and those with a failing transitive dependency.
+
+    The closure is first cut to pairs whose two names both fail somewhere (two
+    semi-joins against the distinct failing names), so the per-job expansion
+    only carries dependencies that can count.
+    """
     failing = last.where(F.col("status").isin("fail", "crash")).select("evaluation", "configuration", "package")
-    deps = failing.join(closure, "package").where(F.col("dependency") != F.col("package"))
+    names = failing.select("package").distinct()
+    pairs = closure.join(names, "package", "left_semi").join(
+        names.select(F.col("package").alias("dependency")), "dependency", "left_semi"
+    )
+    deps = failing.join(pairs, "package").where(F.col("dependency") != F.col("package"))
     failed_dep = failing.select(
         "evaluation", "configuration", F.col("package").alias("dependency")
     )
