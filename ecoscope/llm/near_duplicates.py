@@ -147,7 +147,7 @@ def _dealt(members: DataFrame, texts: DataFrame) -> DataFrame:
         "leader", "id", "part", F.lit(0).alias("role"), F.explode(_upto("_m")).alias("_i"), F.pmod("_h", "_q").alias("_j")
     )
     cells = mine.union(asks).select(F.xxhash64("leader", "_i", "_j").alias("cell"), "role", "id", "part")
-    return cells.join(texts, "id").select("cell", "role", "id", "part", "text")
+    return cells.join(texts.hint("merge"), "id").select("cell", "role", "id", "part", "text")
 
 
 def _upto(count: str):
@@ -180,7 +180,8 @@ def near_duplicates(
     buckets = full.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("_last")).where("leader < _last")
     members = stored(buckets.join(leaders, "band").select("leader", "id").distinct())
-    texts = stored(source.join(members.select("id").distinct(), "id").dropDuplicates(["id"]))
+    # Ids to look up grow with the corpus, so they are shuffled to the texts at every size, never broadcast.
+    texts = stored(source.join(members.select("id").distinct().hint("merge"), "id").dropDuplicates(["id"]))
 
     first_pass = members.select("leader", "id", F.col("id").alias("part"), F.expr("id = leader").alias("asks"))
     links = stored(_links(_dealt(first_pass, texts), width, percent))
