@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ecoscope.llm import language_id, quality_rules
 from ecoscope.llm import near_duplicates as near
 
 
@@ -14,3 +16,33 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs, and the one of each group to keep."""
     return near.near_duplicates(table(spark, folder, "documents"), width=2)
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is set aside for measuring a model: its id's checksum leaves ``part`` modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out(5, 0).alias("held_out"))
+    learned = language_id.dictionaries(docs.where("not held_out"))
+    judged = language_id.identify(docs.select("doc_id", "held_out", "text"), learned)
+    return judged.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's form, whether it fails the base rules, and whether it is kept."""
+    rules = quality_rules.judged(table(spark, folder, "documents").select("doc_id", "text"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    return rules.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (F.col("kept") & ~failed).alias("kept"),
+        *(c for c in ("n_lines", "n_stop_words", "n_shouted")),
+    )
