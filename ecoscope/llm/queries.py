@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoscope.llm import language_id, quality_rules
+from ecoscope.llm import language_id, personal_data, quality_rules
 from ecoscope.llm import near_duplicates as near
 
 
@@ -46,3 +46,15 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("kept") & ~failed).alias("kept"),
         *(c for c in ("n_lines", "n_stop_words", "n_shouted")),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the plain kinds' spans, and all spans."""
+    found = personal_data.personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    plain = ["email", "ip", "card", "phone"]
+    return found.select(
+        "doc_id",
+        *(personal_data.counted(F.col("spans"), kind).alias(f"n_{kind}") for kind in plain),
+        F.sha2(personal_data.written(F.col("spans"), plain), 256).alias("base_sha256"),
+        personal_data.written(F.col("spans")).alias("spans"),
+    )
