@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoscope.llm import language_id, personal_data, quality_rules
+from ecoscope.llm import language_id, personal_data, quality_classifier, quality_rules
 from ecoscope.llm import near_duplicates as near
+from ecoscope.llm import toxicity as toxic
+from ecoscope.llm.samples import labelled_texts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +60,25 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.written(F.col("spans"), plain), 256).alias("base_sha256"),
         personal_data.written(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a lexicon learned from labelled documents that are not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    folded = docs.select("doc_id", toxic.folded(F.col("text")).alias("text"))
+    labels = table(spark, folder, "labels").where(~held_out(4, 2))
+    scored = toxic.toxicity(docs, toxic.learn(*labelled_texts(folded, labels, "toxic")))
+    return _verdicts(scored, "toxicity", 0.3)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from labelled documents that are not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out(4, 2))
+    scored = quality_classifier.quality(docs, quality_classifier.train(*labelled_texts(docs, labels, "quality")))
+    return _verdicts(scored, "quality", 0.7)
+
+
+def _verdicts(scored: DataFrame, score: str, least: float) -> DataFrame:
+    rows = scored.select("doc_id", held_out(4, 2).alias("held_out"), F.col(score).alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= least).cast("int"))
