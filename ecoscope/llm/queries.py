@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoscope.llm import language_id, personal_data, quality_classifier, quality_rules
+from ecoscope.llm import bpe, language_id, personal_data, quality_classifier, quality_rules
 from ecoscope.llm import near_duplicates as near
 from ecoscope.llm import toxicity as toxic
 from ecoscope.llm.samples import labelled_texts
@@ -82,3 +82,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _verdicts(scored: DataFrame, score: str, least: float) -> DataFrame:
     rows = scored.select("doc_id", held_out(4, 2).alias("held_out"), F.col(score).alias("score"))
     return rows.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to tokens and decoded again: token counts and digests of both."""
+    return encoded_digests(table(spark, folder, "documents"))
+
+
+def encoded_digests(docs: DataFrame) -> DataFrame:
+    content = bpe.read()
+    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), content), content)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
