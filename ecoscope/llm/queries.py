@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoscope.llm import bpe, language_id, personal_data, quality_classifier, quality_rules
+from ecoscope.llm import bpe, html_text, language_id, personal_data, quality_classifier, quality_rules
 from ecoscope.llm import near_duplicates as near
 from ecoscope.llm import toxicity as toxic
 from ecoscope.llm.samples import labelled_texts
@@ -98,3 +98,11 @@ def encoded_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    texts = html_text.page_texts(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
