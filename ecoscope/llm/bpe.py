@@ -12,19 +12,20 @@ import codecs
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _NEVER = 1 << 40
 #: Encoded pieces that a task remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def byte_signs() -> list[str]:
@@ -154,26 +155,30 @@ class Tokenizer:
     def _specials(self) -> regex.Pattern:
         return regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text."""
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a whole text, as 32-bit integers."""
         if self.special and "<" in text and len(cut := self._specials.split(text)) > 1:
-            return [i for k, part in enumerate(cut) for i in ([self.special[part]] if k % 2 else self.encode(part))]
-        return list(chain.from_iterable(map(self.remembered.__getitem__, self.split(self.normal(text)))))
+            parts = [[self.special[part]] if k % 2 else self.encode(part) for k, part in enumerate(cut)]
+            return np.concatenate(parts).astype(np.int32)
+        return np.frombuffer(b"".join(map(self.remembered.__getitem__, self.split(self.normal(text)))), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         return "".join(Decoder(self).feed(ids))
 
 
 class _Pieces(dict):
-    """Tokens by piece of text, encoded when first asked for; forgets all when it holds too many."""
+    """Tokens by piece of text, as the bytes of 32-bit integers, encoded when first asked for.
+
+    Forgets all when it holds too many.
+    """
 
     def __init__(self, encode: Callable[[str], list[int]]):
         self.encode = encode
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[piece] = self.encode(piece)
+        found = self[piece] = array("i", self.encode(piece)).tobytes()
         return found
 
 
@@ -223,7 +228,7 @@ def encode(docs: DataFrame, content: str, text: str = "text") -> DataFrame:
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _loaded(shared.value)
         for batch in texts:
-            each = [np.array(tokenizer.encode(t.as_py() or ""), np.int32) for t in batch]
+            each = [tokenizer.encode(t.as_py() or "") for t in batch]
             ends = np.cumsum([0, *map(len, each)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(each) if each else [], pa.int32()))
 
@@ -237,6 +242,8 @@ def decode(docs: DataFrame, content: str, ids: str = "token_ids") -> DataFrame:
     def decoded(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _loaded(shared.value)
         for batch in lists:
-            yield pa.array([tokenizer.decode(own.as_py() or ()) for own in batch], pa.string())
+            each = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+            own = np.split(batch.flatten().to_numpy(), np.cumsum(each)[:-1])
+            yield pa.array([tokenizer.decode(ids.tolist()) for ids in own[: len(batch)]], pa.string())
 
     return docs.withColumn("decoded", F.arrow_udf(decoded, "string")(F.col(ids)))

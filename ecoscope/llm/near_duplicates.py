@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecoscope.llm.cells import cells, dealt, similar
 from ecoscope.llm.components import components
 from ecoscope.llm.storage import stored
 from ecoscope.llm.words import blocks, mix, shingle_sets, words
 
 BANDS, ROWS = 20, 4
-#: Texts of one side that meet in one comparison.
-BLOCK = 256
 
 
 def _permuted(x: np.ndarray) -> np.ndarray:
@@ -72,86 +71,25 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _links(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare the texts that meet in a cell: rows (cell, role, id, part, text) -> linked ids (a, b).
+    """Compare the texts that meet in a cell: linked ids (a, b).
 
-    Texts of role 0 are compared with those of role 1, where their ``part`` differs. Each role 0
-    text gives one link for each part it is linked with, which joins the same documents as all links.
+    Askers are compared with members of another ``part``. Each asker gives one link for each part it is
+    linked with, which joins the same documents as all links.
     """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in _cells(batches):
-            role, ids, part = (cell[c].to_numpy() for c in ("role", "id", "part"))
-            if not 0 < (split := int(np.searchsorted(role, 1))) < len(role):
-                continue
+        for cell, split in cells(batches):
+            ids, part = cell["id"].to_numpy(), cell["part"].to_numpy()
             sets = [s for _, texts in blocks(cell["text"]) for s in shingle_sets(words(texts), width)]
-            a, b = _compared(sets, ids, part, split, percent)
+            a, b = [], []
+            for q, hit in similar(sets, split, percent):
+                hit = hit[part[hit] != part[q]]
+                _, first = np.unique(part[hit], return_index=True)
+                a += [int(ids[q])] * len(first)
+                b += ids[hit[first]].tolist()
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return rows.repartition("cell").sortWithinPartitions("cell", "role", "id").mapInArrow(linked, "a bigint, b bigint")
-
-
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted batches into one table per cell; a cell may go over several batches."""
-    rest: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        keys = batch["cell"].to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)] if len(keys) else []
-        for begin, end in zip(cuts, cuts[1:]):
-            if rest and keys[begin] != last:
-                yield pa.Table.from_batches(rest)
-                rest = []
-            rest.append(batch.slice(begin, end - begin))
-            last = keys[begin]
-    if rest:
-        yield pa.Table.from_batches(rest)
-
-
-def _compared(
-    sets: list[np.ndarray], ids: np.ndarray, part: np.ndarray, split: int, percent: int
-) -> tuple[list[int], list[int]]:
-    sizes = np.array([len(s) for s in sets])
-    values = np.concatenate(sets[split:])
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], np.repeat(np.arange(len(sets) - split), sizes[split:])[order]
-    a, b = [], []
-    for q in range(split):
-        low, high = np.searchsorted(values, sets[q], "left"), np.searchsorted(values, sets[q], "right")
-        found = high > low
-        low, count = low[found], (high - low)[found]
-        at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-        common = np.bincount(owner[at], minlength=len(sets) - split)
-        union = sizes[q] + sizes[split:] - common
-        hit = np.flatnonzero((100 * common >= percent * union) & (union > 0) & (part[split:] != part[q])) + split
-        _, first = np.unique(part[hit], return_index=True)
-        a += [int(ids[q])] * len(first)
-        b += ids[hit[first]].tolist()
-    return a, b
-
-
-def _dealt(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows (leader, id, part, asks) -> texts in cells, so that all asking members meet all members of their leader.
-
-    Members and askers of a leader are each cut into blocks, and every pair of blocks is a cell:
-    no task gets a whole large group, and only the askers' texts are copied.
-    """
-    counts = members.groupBy("leader").agg(
-        F.ceil(F.count("*") / BLOCK).alias("_m"), F.ceil(F.sum(F.col("asks").cast("int")) / BLOCK).alias("_q")
-    )
-    # More than one block makes a group worth dealing evenly; the hash of the id does that.
-    rows = members.join(counts.where("_q > 0"), "leader").withColumn("_h", F.xxhash64("id"))
-    mine = rows.select(
-        "leader", "id", "part", F.lit(1).alias("role"), F.pmod("_h", "_m").alias("_i"), F.explode(_upto("_q")).alias("_j")
-    )
-    asks = rows.where("asks").select(
-        "leader", "id", "part", F.lit(0).alias("role"), F.explode(_upto("_m")).alias("_i"), F.pmod("_h", "_q").alias("_j")
-    )
-    cells = mine.union(asks).select(F.xxhash64("leader", "_i", "_j").alias("cell"), "role", "id", "part")
-    return cells.join(texts.hint("merge"), "id").select("cell", "role", "id", "part", "text")
-
-
-def _upto(count: str):
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    return rows.mapInArrow(linked, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -184,7 +122,7 @@ def near_duplicates(
     texts = stored(source.join(members.select("id").distinct().hint("merge"), "id").dropDuplicates(["id"]))
 
     first_pass = members.select("leader", "id", F.col("id").alias("part"), F.expr("id = leader").alias("asks"))
-    links = stored(_links(_dealt(first_pass, texts), width, percent))
+    links = stored(_links(dealt(first_pass, texts), width, percent))
     found = components(links)
 
     parts = members.join(found, "id", "left").select("leader", "id", F.coalesce("component", "id").alias("part"))
@@ -193,7 +131,7 @@ def near_duplicates(
     # With a single other member, that one has been compared with the leader already.
     open_groups = parts.groupBy("leader").agg(F.count("*").alias("_n"), F.max("asks").alias("_open"))
     parts = parts.join(open_groups.where("_open and _n > 2").select("leader"), "leader", "left_semi")
-    more = stored(_links(_dealt(parts, texts), width, percent))
+    more = stored(_links(dealt(parts, texts), width, percent))
     joined = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     groups = classed.distinct().join(joined.withColumnRenamed("id", "first"), "first", "left")

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoscope.llm import bpe, html_text, language_id, personal_data, quality_classifier, quality_rules
+from ecoscope.llm import (
+    bpe,
+    contamination,
+    html_text,
+    language_id,
+    line_dedup,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+)
 from ecoscope.llm import near_duplicates as near
 from ecoscope.llm import toxicity as toxic
 from ecoscope.llm.samples import labelled_texts
@@ -106,3 +115,15 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds, with the number of edits between them."""
+    return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document with lines that repeat an earlier one, their number and places."""
+    repeats = line_dedup.repeated_lines(table(spark, folder, "documents"))
+    places = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("repeated_lines"))
+    return places.select("doc_id", F.size("repeated_lines").cast("long").alias("n_repeated"), "repeated_lines")

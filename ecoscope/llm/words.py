@@ -117,13 +117,14 @@ def shingle_sets(block: Words, width: int) -> Iterator[np.ndarray]:
 
     A text of fewer words has its whole word sequence as its only shingle; one without words has none.
     """
-    runs = _runs(block.hashes, width)
+    every = runs(block.hashes, width)
     for first, last in zip(block.bounds[:-1], block.bounds[1:], strict=True):
         n = last - first
-        yield np.unique(runs[first : last - width + 1] if n >= width else _runs(block.hashes[first:last], n)[:1])
+        yield np.unique(every[first : last - width + 1] if n >= width else runs(block.hashes[first:last], n)[:1])
 
 
-def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
+def runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of ``width`` neighbouring words."""
     out = np.full(max(0, len(hashes) - width + 1), width, np.uint64)
     for k in range(width):
         out = mix(out * np.uint64(_ODD) + hashes[k : k + len(out)])
