@@ -120,7 +120,8 @@ def shingle_sets(block: Words, width: int) -> Iterator[np.ndarray]:
     every = runs(block.hashes, width)
     for first, last in zip(block.bounds[:-1], block.bounds[1:], strict=True):
         n = last - first
-        yield np.unique(every[first : last - width + 1] if n >= width else runs(block.hashes[first:last], n)[:1])
+        own = every[first : last - width + 1] if n >= width else runs(block.hashes[first:last], n)[: min(n, 1)]
+        yield np.unique(own)
 
 
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
