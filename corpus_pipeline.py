@@ -40,9 +40,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode every document, and decode it again as a reader of the tokens will see it."""
-    content = bpe.read()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "lang", "text"), content), content)
+    """Encode every document, with what its tokens decode to."""
+    coded = bpe.encode(docs.select("doc_id", "source", "lang", "text"), bpe.read())
     return coded.select("doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
 
 

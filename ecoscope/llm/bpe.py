@@ -18,14 +18,13 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _NEVER = 1 << 40
 #: Encoded pieces that a task remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def byte_signs() -> list[str]:
@@ -217,11 +216,17 @@ def read(path: str | None = None) -> str:
         return file.read()
 
 
+def _lists(each: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, each)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(each) if each else [], pa.int32()))
+
+
 def encode(docs: DataFrame, content: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` to ``docs``, replacing a column of that name: the whole text's tokens.
+    """Add ``token_ids`` and ``decoded`` to ``docs``, replacing columns of these names.
 
-    ``content`` is a tokenizer file's text (see :func:`read`), sent once to every executor. A null or
-    empty text has no tokens.
+    ``token_ids`` are the whole text's tokens and ``decoded`` is what they stand for. Both are made in one
+    pass, so each task has one Python worker. ``content`` is a tokenizer file's text (see :func:`read`),
+    sent once to every executor. A null or empty text has no tokens and decodes to ''.
     """
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
@@ -229,10 +234,12 @@ def encode(docs: DataFrame, content: str, text: str = "text") -> DataFrame:
         tokenizer = _loaded(shared.value)
         for batch in texts:
             each = [tokenizer.encode(t.as_py() or "") for t in batch]
-            ends = np.cumsum([0, *map(len, each)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(each) if each else [], pa.int32()))
+            read_back = pa.array([tokenizer.decode(ids.tolist()) for ids in each], pa.string())
+            yield pa.StructArray.from_arrays([_lists(each), read_back], ["token_ids", "decoded"])
 
-    return docs.withColumn("token_ids", F.arrow_udf(encoded, "array<int>")(F.col(text).cast("string")))
+    coded = F.arrow_udf(encoded, "token_ids array<int>, decoded string")
+    rows = docs.withColumn("_coded", coded(F.col(text).cast("string"))).drop("token_ids", "decoded")
+    return rows.select("*", "_coded.token_ids", "_coded.decoded").drop("_coded")
 
 
 def decode(docs: DataFrame, content: str, ids: str = "token_ids") -> DataFrame:
@@ -242,8 +249,6 @@ def decode(docs: DataFrame, content: str, ids: str = "token_ids") -> DataFrame:
     def decoded(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _loaded(shared.value)
         for batch in lists:
-            each = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
-            own = np.split(batch.flatten().to_numpy(), np.cumsum(each)[:-1])
-            yield pa.array([tokenizer.decode(ids.tolist()) for ids in own[: len(batch)]], pa.string())
+            yield pa.array([tokenizer.decode(own.as_py() or ()) for own in batch], pa.string())
 
     return docs.withColumn("decoded", F.arrow_udf(decoded, "string")(F.col(ids)))

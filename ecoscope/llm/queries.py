@@ -99,8 +99,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_digests(docs: DataFrame) -> DataFrame:
-    content = bpe.read()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), content), content)
+    coded = bpe.encode(docs.select("doc_id", "text"), bpe.read())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
