@@ -5,9 +5,9 @@ Versions are ``major.minor[.patch][-prerelease][+build]`` with an optional leadi
 plain string whose byte order is version order, so ``orderBy``, ``max_by``,
 range predicates and joins need no UDF:
 
-* each of major, minor and patch is zero-padded to 20 digits;
+* each of major, minor and patch is its number of digits, in ten places, and then the digits;
 * a release appends ``~``; a prerelease appends ``#`` and its identifiers joined
-  by ``!`` (numeric ones as ``0`` plus 20 padded digits, textual ones as ``1``
+  by ``!`` (numeric ones as ``0`` plus such a number, textual ones as ``1``
   plus the text, an empty one as nothing), so a prerelease sorts before its
   release and a shorter identifier list before a longer one;
 * build metadata follows a space, encoded like prerelease identifiers, so it
@@ -27,20 +27,24 @@ LOOSE_PATTERN = r"^([0-9]+)\.([0-9]+)\.([0-9]+)-"
 # Output values of the test runner: major.minor.patch with optional prerelease and build.
 SEMVER_PATTERN = rf"^[0-9]+\.[0-9]+\.[0-9]+(-{_IDS})?(\+{_IDS})?$"
 
-NUM_WIDTH = 20
-
 
 def _strip_zeros(c: Column) -> Column:
     return F.regexp_replace(c, r"^0+(?=[0-9])", "")
 
 
+def _number_key(c: Column) -> Column:
+    """Digits of any length as text that sorts by value: how many there are comes first."""
+    digits = _strip_zeros(c)
+    return F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)
+
+
 def _ident_key(ids: Column) -> Column:
     parts = F.split(ids, r"\.")
     return F.array_join(
         F.transform(
             parts,
             lambda x: F.when(x == "", F.lit(""))
-            .when(x.rlike(r"^[0-9]+$"), F.concat(F.lit("0"), F.lpad(_strip_zeros(x), NUM_WIDTH, "0")))
+            .when(x.rlike(r"^[0-9]+$"), F.concat(F.lit("0"), _number_key(x)))
             .otherwise(F.concat(F.lit("1"), x)),
         ),
         "!",
@@ -73,11 +77,11 @@ def _parts(raw: Column) -> dict[str, Column]:
         F.when(has_build, F.concat(F.lit("+"), build)).otherwise(F.lit("")),
     )
     key = F.concat(
-        F.lpad(_strip_zeros(major), NUM_WIDTH, "0"),
+        _number_key(major),
         F.lit("."),
-        F.lpad(_strip_zeros(minor), NUM_WIDTH, "0"),
+        _number_key(minor),
         F.lit("."),
-        F.lpad(_strip_zeros(patch), NUM_WIDTH, "0"),
+        _number_key(patch),
         F.when(has_pre, F.concat(F.lit("#"), _ident_key(pre))).otherwise(F.lit("~")),
         F.when(has_build, F.concat(F.lit(" "), _ident_key(build))).otherwise(F.lit("")),
     )

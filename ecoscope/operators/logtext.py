@@ -28,10 +28,10 @@ def log_lines_of(log: Column) -> Column:
     A final newline does not start another line; an empty or NULL log has no lines.
     """
     text = F.coalesce(log, F.lit(""))
-    body = F.regexp_replace(text, r"\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     parts = F.split(body, "\n")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.transform(parts, lambda x: F.regexp_replace(x, r"\r$", ""))
+        F.transform(parts, lambda x: F.regexp_replace(x, r"\r\z", ""))
     )
 
 

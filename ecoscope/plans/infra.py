@@ -51,7 +51,10 @@ def artifact_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _slugs(spark: SparkSession, root: str) -> DataFrame:
-    return REG.flatten_versions(read(spark, root, "registry_packages")).select("package", "slug5", "slug4")
+    """Slugs of every registered version, and one row without slugs per package, which may have no version."""
+    packages = read(spark, root, "registry_packages")
+    names = packages.select("package", F.lit(None).cast("string").alias("slug5"), F.lit(None).cast("string").alias("slug4"))
+    return REG.flatten_versions(packages).select("package", "slug5", "slug4").unionByName(names)
 
 
 def _package_audit(spark: SparkSession, root: str) -> DataFrame:
