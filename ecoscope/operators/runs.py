@@ -104,9 +104,10 @@ def _utf8_prefix(line: Column, n_bytes: Column) -> Column:
 def line_offsets(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUNK) -> tuple[DataFrame, DataFrame]:
     """Byte offsets of the lines that matter for a capped log, and per-run totals.
 
-    Returns ``(kept, totals)``. ``kept`` has (run_id, line_no, ts, line, nbytes,
-    start, limit, run_over): the distinct lines whose start offset is at most the
-    run's limit, so the first line crossing the limit is included. ``totals`` has
+    ``log_lines`` has (run_id, line_no, nbytes) and whatever else is wanted of the
+    lines. Returns ``(kept, totals)``. ``kept`` has the same columns and (start,
+    limit, run_over): the distinct lines whose start offset is at most the run's
+    limit, so the first line crossing the limit is included. ``totals`` has
     (run_id, n_lines, bytes, limit) over all distinct lines.
 
     The running size is a two-level prefix sum so that one huge run is spread
@@ -114,18 +115,10 @@ def line_offsets(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUN
     chunk totals get a prefix per run, and lines get a prefix within their chunk.
     Chunks that start past the limit are dropped before any line is kept.
     """
-    lines = (
-        log_lines.select("run_id", "line_no", "ts", "line")
-        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk)))
-        .repartition("run_id", "chunk")
-    )
-    same_line = Window.partitionBy("run_id", "chunk", "line_no").orderBy("ts", "line")
-    lines = (
-        lines.withColumn("_dup", F.row_number().over(same_line))
-        .where(F.col("_dup") == 1)
-        .drop("_dup")
-        .withColumn("nbytes", F.octet_length("line").cast("long"))
-    )
+    lines = log_lines.withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk))).repartition("run_id", "chunk")
+    values = [c for c in log_lines.columns if c not in ("run_id", "line_no")]
+    same_line = Window.partitionBy("run_id", "chunk", "line_no").orderBy(*values)
+    lines = lines.withColumn("_dup", F.row_number().over(same_line)).where(F.col("_dup") == 1).drop("_dup")
     in_chunk = Window.partitionBy("run_id", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -154,7 +147,7 @@ def line_offsets(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUN
         lines.join(live_chunks, ["run_id", "chunk"])
         .withColumn("start", F.col("chunk_start") + F.col("chunk_before"))
         .where(F.col("start") <= F.col("limit"))
-        .select("run_id", "line_no", "ts", "line", "nbytes", "start", "limit", "run_over")
+        .select(*log_lines.columns, "start", "limit", "run_over")
     )
     return kept, totals
 
@@ -170,7 +163,8 @@ def log_assemble(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUN
 
     ``limits`` has (run_id, log_limit), one row per run; missing limits use 1 MiB.
     """
-    kept, totals = line_offsets(log_lines, limits, chunk)
+    sized = log_lines.select("run_id", "line_no", "ts", "line", F.octet_length("line").cast("long").alias("nbytes"))
+    kept, totals = line_offsets(sized, limits, chunk)
     # In an oversized log only characters starting at byte positions up to
     # limit-1 survive; ``room`` is how many of a line's positions qualify.
     room = F.col("limit") - 1 - F.col("start")
@@ -196,12 +190,17 @@ def log_assemble(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUN
     )
 
 
-def log_limit_crossings(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
-    """(run_id, ts): the line that first takes each run's log above its limit."""
-    kept, _ = line_offsets(log_lines, limits, chunk)
+def crossing_lines(kept: DataFrame) -> DataFrame:
+    """(run_id, ts) of the lines of ``line_offsets`` that take a log above its limit."""
     return kept.where(F.col("start") + F.col("nbytes") > F.col("limit")).select("run_id", "ts")
 
 
+def log_limit_crossings(log_lines: DataFrame, limits: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
+    """(run_id, ts): the line that first takes each run's log above its limit. Only sizes are shuffled, no text."""
+    sizes = log_lines.select("run_id", "line_no", "ts", F.octet_length("line").cast("long").alias("nbytes"))
+    return crossing_lines(line_offsets(sizes, limits, chunk)[0])
+
+
 def run_limits(test_runs: DataFrame) -> DataFrame:
     """(run_id, log_limit), one row per run."""
     return test_runs.select("run_id", "log_limit").dropDuplicates(["run_id"])
