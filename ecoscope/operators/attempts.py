@@ -233,6 +233,17 @@ def package_history(last: DataFrame, eval_starts: DataFrame, stable: str = "stab
     return rows.select("package", "evaluation", "status", "reason", "previous_status", transition.alias("transition"))
 
 
+def package_flip_rate(last: DataFrame, eval_starts: DataFrame) -> DataFrame:
+    """Per package, how often its status differs from that of the evaluation before, on the same configuration."""
+    w = Window.partitionBy("package", "configuration").orderBy("eval_start", "evaluation")
+    pairs = last.join(eval_starts, "evaluation").withColumn("previous", F.lag("status").over(w)).where("previous is not null")
+    return pairs.groupBy("package").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("status") != F.col("previous")).alias("n_flips"),
+        F.avg((F.col("status") != F.col("previous")).cast("double")).alias("flip_rate"),
+    )
+
+
 def slowest_packages(last: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` slowest successful tests per (evaluation, configuration); rank 1 is the slowest.
 

@@ -80,6 +80,11 @@ def package_history(spark: SparkSession, root: str) -> DataFrame:
     return A.package_history(last_attempts(spark, root), _eval_starts(spark, root))
 
 
+def package_flip_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often each package's outcome changes between consecutive evaluations."""
+    return A.package_flip_rate(last_attempts(spark, root), _eval_starts(spark, root))
+
+
 def slowest_packages(spark: SparkSession, root: str) -> DataFrame:
     """The ten slowest successful packages of every configuration and evaluation."""
     return A.slowest_packages(last_attempts(spark, root))
