@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts of one side that meet in one cell.
@@ -23,18 +23,20 @@ def dealt(members: DataFrame, texts: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / BLOCK).alias("_m"), F.ceil(F.sum(F.col("asks").cast("int")) / BLOCK).alias("_q")
     )
     rows = members.join(counts.where("_q > 0"), "leader").withColumn("_h", F.xxhash64("id"))
-    mine = rows.select(
-        "leader", "id", "part", F.lit(1).alias("role"), F.pmod("_h", "_m").alias("_i"), F.explode(_upto("_q")).alias("_j")
-    )
-    asks = rows.where("asks").select(
-        "leader", "id", "part", F.lit(0).alias("role"), F.explode(_upto("_m")).alias("_i"), F.pmod("_h", "_q").alias("_j")
-    )
-    placed = mine.union(asks).select(F.xxhash64("leader", "_i", "_j").alias("cell"), "role", "id", "part")
+    as_member = F.transform(_upto("_q"), lambda j: _place(1, F.pmod("_h", "_m"), j))
+    as_asker = F.transform(_upto("_m"), lambda i: _place(0, i, F.pmod("_h", "_q")))
+    places = F.when(F.col("asks"), F.concat(as_member, as_asker)).otherwise(as_member)
+    placed = rows.select("leader", "id", "part", F.inline(places))
+    placed = placed.select(F.xxhash64("leader", "_i", "_j").alias("cell"), "role", "id", "part")
     placed = placed.join(texts.hint("merge"), "id")
     return placed.repartition("cell").sortWithinPartitions("cell", "role", "id")
 
 
-def _upto(count: str):
+def _place(role: int, i: Column, j: Column) -> Column:
+    return F.struct(F.lit(role).alias("role"), i.alias("_i"), j.alias("_j"))
+
+
+def _upto(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
