@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from ecoscope.session import cut_lineage
 
 SMOOTHING = 1.0
-# Tokens must occur in this many training runs to enter the vocabulary.
-MIN_RUNS = 2
 # Reasons are a fixed catalogue; more than this many means the input is not failure reasons.
 MAX_REASONS = 64
 # Vocabulary rows up to which the model is broadcast to the scoring join.
@@ -39,14 +37,14 @@ SALTS = 16
 
 
 def log_tokens(runs_with_log: DataFrame) -> DataFrame:
-    """(run_id, token): distinct lower-case words of 3 to 40 letters in each run's log.
+    """(run_id, token): distinct lower-case words, of any length, in each run's log.
 
     Colour codes are removed first; digits and punctuation separate words, so
     paths, addresses and numbers do not make run-specific tokens.
     """
     text = F.lower(F.regexp_replace(F.col("log"), r"\x1b\[[0-9;]*[A-Za-z]", " "))
     words = runs_with_log.select("run_id", F.explode(F.split(text, r"[^\p{L}_]+")).alias("token"))
-    return words.where(F.length("token").between(3, 40)).dropDuplicates(["run_id", "token"])
+    return words.where("token <> ''").dropDuplicates(["run_id", "token"])
 
 
 def fit(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, list]:
@@ -57,8 +55,6 @@ def fit(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, list]:
     """
     labelled = tokens.join(labels, "run_id")
     counts = cut_lineage(labelled.groupBy("token", "reason").agg(F.count("*").alias("n")))
-    vocab = counts.groupBy("token").agg(F.sum("n").alias("runs")).where(F.col("runs") >= MIN_RUNS)
-    counts = cut_lineage(counts.join(vocab.select("token"), "token", "left_semi"))
     n_vocab = counts.select("token").distinct().count()
     totals = counts.groupBy("reason").agg(F.sum("n").alias("total"))
     priors = labels.groupBy("reason").agg(F.count("*").alias("runs"))

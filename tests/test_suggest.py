@@ -19,6 +19,8 @@ TRAIN = [
     (6, "tests failed: assertion failed in suite", "test_failures"),
     (7, "ERROR: LoadError: syntax: unexpected token", "syntax"),
     (8, "syntax error near unexpected token at line 3", "syntax"),
+    (9, "x: " + "q" * 60, "syntax"),
+    (10, "io", "network"),
 ]
 UNKNOWN = [
     (11, "mirror network hiccup; could not download"),
@@ -26,12 +28,14 @@ UNKNOWN = [
     (13, "unexpected token"),
     (14, "\x1b[31mnothing familiar here\x1b[0m 12345 ###"),
     (15, ""),
+    (16, "q" * 60),
+    (17, "io"),
 ]
 
 
 def _tokens(text):
     text = re.sub(r"\x1b\[[0-9;]*[A-Za-z]", " ", text).lower()
-    return {w for w in re.split(r"[^a-z_]+", text) if 3 <= len(w) <= 40}
+    return {w for w in re.split(r"[^a-z]+", text) if w}
 
 
 def _brute(train, unknown):
@@ -39,7 +43,7 @@ def _brute(train, unknown):
     docs = {rid: _tokens(log) for rid, log, _ in train}
     labels = {rid: reason for rid, _, reason in train}
     runs_with = Counter(t for toks in docs.values() for t in toks)
-    vocab = {t for t, n in runs_with.items() if n >= S.MIN_RUNS}
+    vocab = set(runs_with)
     n_tr = Counter()
     for rid, toks in docs.items():
         for t in toks & vocab:
@@ -82,6 +86,8 @@ def test_suggest_equals_brute_force(spark):
         assert reason in tied, rid
     assert got[11][0] == "network"
     assert got[12][0] == "test_failures"
+    # A very long word and a very short one, each seen in one run only, count as well.
+    assert (got[16][0], got[17][0]) == ("syntax", "network")
 
 
 def test_held_out_accuracy_on_tables(spark, sf001):
