@@ -63,9 +63,9 @@ def _compatible(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS
     return REG.compatible_packages(latest(spark, root), arr)
 
 
-def compatible_packages(spark: SparkSession, root: str) -> DataFrame:
+def compatible_packages(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     """Packages whose latest version allows each chosen configuration's runtime."""
-    return _compatible(spark, root)
+    return _compatible(spark, root, names)
 
 
 def _overlay(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
@@ -73,9 +73,9 @@ def _overlay(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -
     return REG.stdlib_overlay(_compatible(spark, root, names), read(spark, root, "stdlib_list"), cfg)
 
 
-def stdlib_overlay(spark: SparkSession, root: str) -> DataFrame:
+def stdlib_overlay(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     """Candidates with the runtime's bundled libraries overlaid."""
-    return _overlay(spark, root)
+    return _overlay(spark, root, names)
 
 
 def _common(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
@@ -83,9 +83,9 @@ def _common(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) ->
     return REG.common_packages(_overlay(spark, root, names), len(rows))
 
 
-def common_packages(spark: SparkSession, root: str) -> DataFrame:
+def common_packages(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     """Package records that are candidates in every chosen configuration."""
-    return _common(spark, root)
+    return _common(spark, root, names)
 
 
 def compat_runtime_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -127,13 +127,13 @@ def transitive_dependencies(spark: SparkSession, root: str) -> DataFrame:
     return closure(spark, root)
 
 
-def _dependency_rank(spark: SparkSession, root: str) -> DataFrame:
-    return G.dependency_rank(_common(spark, root), latest(spark, root), closure(spark, root))
+def _dependency_rank(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
+    return G.dependency_rank(_common(spark, root, names), latest(spark, root), closure(spark, root))
 
 
-def dependency_rank(spark: SparkSession, root: str) -> DataFrame:
+def dependency_rank(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     """Common packages ordered by transitive dependency count, fewest first."""
-    return _dependency_rank(spark, root)
+    return _dependency_rank(spark, root, names)
 
 
 def reverse_dependents(spark: SparkSession, root: str) -> DataFrame:
@@ -176,18 +176,18 @@ def _matrix(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) ->
     return M.job_matrix(_common(spark, root, names), arr, M.policy_apply(_policy(spark, root)))
 
 
-def job_matrix(spark: SparkSession, root: str) -> DataFrame:
+def job_matrix(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     """Chosen configurations times common packages, defaults filled in."""
-    return _matrix(spark, root)
+    return _matrix(spark, root, names)
 
 
 def _admitted(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     return M.job_admission(_matrix(spark, root, names), M.policy_apply(_policy(spark, root)))
 
 
-def job_admission(spark: SparkSession, root: str) -> DataFrame:
+def job_admission(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     """Kept jobs and skip rows after the policy lists."""
-    return M.admission_rows(_admitted(spark, root))
+    return M.admission_rows(_admitted(spark, root, names))
 
 
 def skip_rows(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
@@ -199,9 +199,9 @@ def _budget(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) ->
     return M.job_budget(kept, M.policy_apply(_policy(spark, root)))
 
 
-def job_budget(spark: SparkSession, root: str) -> DataFrame:
+def job_budget(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
     """Effective time limit and goal of every kept job."""
-    return _budget(spark, root).select("configuration", "package", "goal", "trace", "time_limit")
+    return _budget(spark, root, names).select("configuration", "package", "goal", "trace", "time_limit")
 
 
 def test_matrix_build(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
@@ -211,7 +211,7 @@ def test_matrix_build(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGUR
     and returns the written jobs, ordered so that packages with fewer transitive
     dependencies come first.
     """
-    ranks = _dependency_rank(spark, root).select("package", F.col("rank").alias("order"))
+    ranks = _dependency_rank(spark, root, names).select("package", F.col("rank").alias("order"))
     jobs = _budget(spark, root, names).join(ranks, "package", "left").select(
         "configuration", "package", "version", "goal", "trace", "time_limit", "log_limit", "use_cache",
         F.col("order").cast("long").alias("order"),
