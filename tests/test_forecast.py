@@ -134,3 +134,14 @@ def test_latest_evaluation_error_on_tables(spark, sf001):
     assert statistics.median(errors) < statistics.median(r["actual"] for r in held.collect())
     first = out.orderBy("evaluation").first()["evaluation"]
     assert out.where((F.col("evaluation") == first) & F.col("forecast").isNotNull()).count() == 0
+
+
+def test_all_earlier_successes_count(spark):
+    seconds = [10.0, 20.0, 30.0, 40.0, 100.0]
+    done = [(f"e{i}", "stable", "p", s) for i, s in enumerate(seconds)]
+    durations = spark.createDataFrame(done, "evaluation string, configuration string, package string, duration double")
+    jobs = [(f"e{i}", "stable", "p", 60.0) for i in range(6)]
+    jobs = spark.createDataFrame(jobs, "evaluation string, configuration string, package string, time_limit double")
+    starts = spark.createDataFrame([(f"e{i}", i) for i in range(6)], "evaluation string, eval_start int")
+    row = FC.duration_forecast(jobs, durations, starts, m=0.0).where("evaluation = 'e5'").first()
+    assert (row["forecast"], row["n_history"]) == (40.0, 5)
