@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ecoscope.llm.storage import stored
 
-#: A branch is judged on this many pages of its host at least, and removed below this importance (0 to 1).
+#: A branch is judged on this many different pages of its host at least, and removed below this importance (0 to 1).
 LEAST_PAGES, IMPORTANCE = 10, 0.2
 
 _TOKEN = re.compile(
@@ -126,10 +127,11 @@ def main_text(html: str | None, repeated: list[str] | None = None) -> str:
 def repeated_branches(pages: DataFrame) -> DataFrame:
     """Rows (_host, html) -> (_host, repeated): the element paths that a host's pages share, by low entropy.
 
-    Each page counts once per path with a digest of its presentation and one of its content. The entropy
-    of either over the host's pages, divided by its highest possible value, is its importance, and a
-    branch has the higher of the two. Counts are summed before they are shuffled, so a host with very
-    many pages is no larger a group than its number of different digests.
+    Each page counts once per path with a digest of its presentation and one of its content. Pages with the
+    same blocks count as one: else an article that most of a host's addresses show would look like a part
+    of the site. The entropy of either digest over the host's pages, divided by its highest possible value,
+    is its importance, and a branch has the higher of the two. Counts are summed before they are shuffled,
+    so a host with very many pages is no larger a group than its number of different digests.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,15 +141,18 @@ def repeated_branches(pages: DataFrame) -> DataFrame:
                 own: dict[str, list[str]] = {}
                 for path, _, tags, text in blocks_of(html.as_py() or ""):
                     own.setdefault(path, [tags]).append(text)
-                rows += [(host, path, tags, "\n".join(texts)) for path, (tags, *texts) in own.items()]
-            columns = [pa.array(c, pa.string()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.string())] * 4
-            yield pa.RecordBatch.from_arrays(columns, ["_host", "path", "tags", "content"])
+                page = blake2b(repr(own).encode(errors="replace"), digest_size=16).hexdigest()
+                rows += [(host, page, path, tags, "\n".join(texts)) for path, (tags, *texts) in own.items()]
+            columns = [pa.array(c, pa.string()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.string())] * 5
+            yield pa.RecordBatch.from_arrays(columns, ["_host", "page", "path", "tags", "content"])
 
     seen = pages.where("_host <> ''").select("_host", "html")
-    seen = seen.mapInArrow(measured, "_host string, path string, tags string, content string")
+    seen = seen.mapInArrow(measured, "_host string, page string, path string, tags string, content string")
+    digests = [F.xxhash64(c).alias(c) for c in ("tags", "content")]
+    seen = seen.select("_host", "page", "path", *digests).distinct()
     kinds = F.array(
-        F.struct(F.lit("presentation").alias("kind"), F.xxhash64("tags").alias("digest")),
-        F.struct(F.lit("content").alias("kind"), F.xxhash64("content").alias("digest")),
+        F.struct(F.lit("presentation").alias("kind"), F.col("tags").alias("digest")),
+        F.struct(F.lit("content").alias("kind"), F.col("content").alias("digest")),
     )
     counts = seen.select("_host", "path", F.inline(kinds)).groupBy("_host", "path", "kind", "digest").agg(F.count("*").alias("n"))
     measures = counts.groupBy("_host", "path", "kind").agg(F.sum("n").alias("m"), F.sum(F.expr("n * ln(n)")).alias("s"))

@@ -72,6 +72,18 @@ def test_site_repeats_are_removed(spark):
     assert got == {**{i: f"Text {i}" for i in range(20)}, 90: "Join us", 91: ""}
 
 
+def test_articles_with_many_copies_stay(spark):
+    # Made-up pages: most addresses of the host show one article.
+    page = "<div class=box>Join us</div><main><p>{}</p></main>"
+    texts = ["The same story"] * 200 + [f"Story {i}" for i in range(12)]
+    rows = [(i, "http://a.org/x", page.format(text)) for i, text in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.main_text for r in html_text.page_texts(pages).collect()}
+    assert got == dict(enumerate(texts))
+    bare = pages.withColumn("html", F.regexp_replace("html", "main", "div"))
+    assert {r.page_id: r.main_text for r in html_text.page_texts(bare).collect()} == got
+
+
 def edits(pattern, text):
     """Least edit distance between ``pattern`` and any part of ``text``, by the full table."""
     row = [0] * (len(text) + 1)
