@@ -26,6 +26,7 @@ RULES: list[tuple[str, float | None, float | None]] = [
     ("mean_word_chars", 2, 20),
     ("duplicate_line_share", None, 0.5),
     ("shouted_share", None, 0.6),
+    ("stop_word_share", 0.05, None),
 ]
 
 
@@ -112,10 +113,13 @@ def _covered_words(runs: Column) -> Column:
 
 
 def ratios() -> dict[str, Column]:
-    """What the rules bound, from the measured columns; a ratio over nothing is 0."""
+    """What the rules bound, from the measured columns; a ratio over nothing is 0.
 
-    def share(part: str, whole: str) -> Column:
-        return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+    ``stop_word_share`` counts one stop word more than the text has: prose of a few words may hold none.
+    """
+
+    def share(part: str, whole: str, more: int = 0) -> Column:
+        return F.coalesce(F.try_divide(F.col(part) + more, F.col(whole)), F.lit(0.0))
 
     return {
         "n_words": F.col("n_words"),
@@ -124,7 +128,7 @@ def ratios() -> dict[str, Column]:
         "mean_word_chars": share("word_chars", "n_words"),
         "duplicate_line_share": share("n_dup_lines", "n_lines"),
         "shouted_share": share("n_shouted", "word_chars"),
-        "stop_word_share": share("n_stop_words", "n_words"),
+        "stop_word_share": share("n_stop_words", "n_words", 1),
     }
 
 

@@ -31,6 +31,14 @@ def test_quality_measures(spark):
         assert (got[i].n_words, got[i].word_chars, got[i].n_dup_lines, got[i].kept) == (0, 0, 0, False)
 
 
+def test_texts_without_function_words_are_not_kept(spark):
+    nouns = [f"noun{'abcdefghijklmnopqrstuvwxyz'[i]}" for i in range(26)]
+    prose = [w for noun in nouns for w in ("the", noun)]
+    rows = [(1, " | ".join(nouns)), (2, " ".join(nouns)), (3, " ".join(prose)), (4, " ".join(nouns[:10]))]
+    got = {r.doc_id: r.kept for r in quality_rules.judged(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {1: False, 2: False, 3: True, 4: True}
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers; the card and account numbers only pass their checks.
     rows = [
