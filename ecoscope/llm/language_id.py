@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecoscope.llm.storage import stored
+
 UNKNOWN = "und"
 #: Texts sampled per language for its dictionary, and the dictionary's size in bytes.
 SAMPLE_TEXTS, DICTIONARY_BYTES = 600, 1 << 17
@@ -33,29 +35,39 @@ def letters(text: Column) -> Column:
 def dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Learn one raw-content dictionary per language from (text, lang) rows.
 
-    Counts the labelled rows of each language, then takes about ``SAMPLE_TEXTS`` of them by a
-    hash of the text, and equal shares of each up to ``DICTIONARY_BYTES``. Only this bounded
-    sample reaches the driver.
+    Counts the different texts of each language, then takes about ``SAMPLE_TEXTS`` of them by a hash of
+    the text. Each gives an excerpt from its middle, as long as fills ``DICTIONARY_BYTES``: where texts are
+    few or short, the longer ones give more. Only the excerpts reach the driver.
     """
     rows = labelled.select(letters(F.col(text)).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("text <> '' and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return {}
-    # A language with fewer rows than asked for gives them all.
+    # A language with fewer texts than asked for gives them all.
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, int(1e6 * min(1, SAMPLE_TEXTS / n)) + 1)))
-    piece = DICTIONARY_BYTES // SAMPLE_TEXTS * 4
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    picked = stored(picked.distinct())
+    sizes: dict[str, list[int]] = {k: [] for k in counts}
+    for r in picked.select("lang", F.octet_length("text").alias("size")).collect():
+        sizes[r["lang"]].append(r["size"])
+    longest = {k: _longest(own) for k, own in sizes.items()}
+    piece = F.create_map(*(F.lit(x) for pair in longest.items() for x in pair))[F.col("lang")]
     middle = F.greatest(F.lit(1), (F.length("text") - piece) / 2).cast("int")
-    picked = picked.select("lang", F.substring("text", middle, F.lit(piece)).alias("text"))
-    parts: dict[str, list[str]] = {k: [] for k in counts}
-    for r in sorted(picked.distinct().collect(), key=lambda r: (r["lang"], r["text"])):
-        parts[r["lang"]].append(r["text"])
-    found = {}
-    for k, texts in sorted(parts.items()):
-        own = max(64, DICTIONARY_BYTES // max(1, len(texts)))
-        found[k] = "\n".join(x.encode()[:own].decode(errors="ignore") for x in texts).encode()
-    return found
+    parts: dict[str, list[str]] = {k: [] for k in sorted(counts)}
+    for r in sorted(picked.select("lang", F.substring("text", middle, piece).alias("text")).collect()):
+        parts[r["lang"]].append(r["text"].encode()[: longest[r["lang"]]].decode(errors="ignore"))
+    return {k: "\n".join(texts).encode() for k, texts in parts.items()}
+
+
+def _longest(sizes: list[int]) -> int:
+    """The length to cut texts of these sizes to, so that together they fill a dictionary if they can."""
+    room = DICTIONARY_BYTES
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) >= room:
+            return max(1, room // (len(sizes) - i))
+        room -= size
+    return DICTIONARY_BYTES
 
 
 class _Coder:

@@ -28,6 +28,18 @@ def test_languages(spark):
     assert language_id.dictionaries(frame.limit(0)) == {}
 
 
+def test_copies_do_not_shrink_a_dictionary(spark):
+    # Made-up texts: one language has 40 long texts, one of them many times, and one has a few long texts among short ones.
+    rng = random.Random(4)
+    long = [(prose(rng, SYLLABLES["aa"], 1500), "aa") for _ in range(40)]
+    mixed = [(prose(rng, SYLLABLES["bb"], n), "bb") for n in [3] * 300 + [9000] * 4]
+    frame = spark.createDataFrame(long + mixed, "text string, lang string")
+    copies = spark.createDataFrame(long[:1], frame.schema).crossJoin(spark.range(4000)).select("text", "lang")
+    learned = language_id.dictionaries(frame.union(copies))
+    assert learned == language_id.dictionaries(frame)
+    assert all(0.98 < len(learned[lang]) / language_id.DICTIONARY_BYTES < 1.02 for lang in ("aa", "bb"))
+
+
 def test_toxicity_in_disguise(spark):
     # "grobian" and "flegel" stand for insults in these made-up texts.
     rng = random.Random(2)
