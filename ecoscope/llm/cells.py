@@ -14,7 +14,7 @@ BLOCK = 256
 
 
 def dealt(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows (leader, id, part, asks) -> (cell, role, id, part and the columns of ``texts``), ready for :func:`cells`.
+    """Rows (leader, id, part, asks) -> (cell, leader, role, id, part and the columns of ``texts``), ready for :func:`cells`.
 
     Members and askers of a leader are each cut into blocks by a hash of the id, and every pair of blocks
     is a cell: all askers (role 0) meet all members (role 1), and only the askers' texts are copied.
@@ -27,7 +27,7 @@ def dealt(members: DataFrame, texts: DataFrame) -> DataFrame:
     as_asker = F.transform(_upto("_m"), lambda i: _place(0, i, F.pmod("_h", "_q")))
     places = F.when(F.col("asks"), F.concat(as_member, as_asker)).otherwise(as_member)
     placed = rows.select("leader", "id", "part", F.inline(places))
-    placed = placed.select(F.xxhash64("leader", "_i", "_j").alias("cell"), "role", "id", "part")
+    placed = placed.select(F.xxhash64("leader", "_i", "_j").alias("cell"), "leader", "role", "id", "part")
     placed = placed.join(texts.hint("merge"), "id")
     return placed.repartition("cell").sortWithinPartitions("cell", "role", "id")
 

@@ -134,52 +134,68 @@ def _led(token: np.ndarray, size: np.ndarray, id: np.ndarray, place: np.ndarray,
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", percent: int = 80) -> DataFrame:
-    """Rows (id, line): the lines of ``docs`` that are like an earlier one, numbered from 0 in their text.
+    """Rows (id, line, links): the lines of ``docs`` that are like an earlier one, numbered from 0 in their text.
 
     Lines are split at line feeds and come in order of document id, then of place. A line repeats an
     earlier one if the Jaccard similarity of their sets of five-word runs (the whole line if shorter; A-Z
     as a-z) is ``percent`` % or more, whether or not that one repeats another in turn. Lines without a
-    word repeat nothing. Ids are integers; documents without id or text are not compared.
+    word repeat nothing. Ids are integers; documents without id or text are not compared. ``links`` is
+    the number of all other lines, earlier or later, that the line is like.
     """
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     source = source.where("id is not null and text <> ''")
     lines = stored(_line_prefixes(source, token_counts(source), percent))
-    firsts = stored(lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first")).select("id", "first.*"))
+    firsts = lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
+    firsts = stored(firsts.select("id", "first.*", "n"))
 
     postings = lines.select("id", "size", F.posexplode("prefix").alias("place", "token"))
     members = stored(_groups(postings, percent))
-    wanted = members.select("id").distinct().join(firsts, "id")
+    wanted = members.groupBy("id").agg(F.collect_set("leader").alias("leaders")).join(firsts, "id")
     written = source.select(F.col("id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     texts = stored(written.join(wanted.hint("merge"), ["doc", "line"]).dropDuplicates(["id"]))
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell, split in cells(batches):
-            ids, doc, line = (cell[c].to_numpy() for c in ("id", "doc", "line"))
+            ids, doc, line, n, leader = (cell[c].to_numpy() for c in ("id", "doc", "line", "n", "leader"))
+            leaders = [set(x) for x in cell["leaders"].to_pylist()]
             sets = [s for _, part in blocks(cell["text"]) for s in shingle_sets(words(part), WIDTH)]
-            found = [
-                ids[q]
-                for q, hit in similar(sets, split, percent)
-                if ((doc[hit] < doc[q]) | ((doc[hit] == doc[q]) & (line[hit] < line[q]))).any()
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["id"])
+            found = []
+            for q, hit in similar(sets, split, percent):
+                hit = hit[ids[hit] != ids[q]]
+                # Two lines may meet under several leaders; they count under the smallest.
+                lower = {x for x in leaders[q] if x < leader[q]}
+                links = sum(int(n[h]) for h in hit if lower.isdisjoint(leaders[h])) if lower else int(n[hit].sum())
+                before = ((doc[hit] < doc[q]) | ((doc[hit] == doc[q]) & (line[hit] < line[q]))).any()
+                if links or before:
+                    found.append((int(ids[q]), bool(before), links))
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            types = (pa.int64(), pa.bool_(), pa.int64())
+            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "alike", "links"])
 
     asking = members.select("leader", "id", F.lit(0).alias("part"), F.lit(True).alias("asks"))
-    alike = dealt(asking, texts).mapInArrow(later, "id bigint").distinct().withColumn("alike", F.lit(True))
-    known = firsts.join(alike, "id", "left").select("id", "alike", F.struct("doc", "line").alias("first"))
+    alike = dealt(asking, texts).mapInArrow(later, "id bigint, alike boolean, links bigint")
+    alike = alike.groupBy("id").agg(F.max("alike").alias("alike"), F.sum("links").alias("links"))
+    links = (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("links")
+    known = firsts.join(alike, "id", "left").select("id", "alike", links, F.struct("doc", "line").alias("first"))
     repeats = lines.select("id", "doc", "line").join(known, "id").where("alike or struct(doc, line) <> first")
-    return repeats.select(F.col("doc").alias(id), "line")
+    return repeats.select(F.col("doc").alias(id), "line", "links")
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", percent: int = 80) -> DataFrame:
     """``docs`` with the lines of :func:`repeated_lines` taken out of ``text``; all other columns and rows stay.
 
-    Adds ``lines_removed``. A text that loses all its lines becomes empty; a null text stays null.
+    Adds ``lines_removed``, their numbers as ``removed_lines``, and ``n_links``, the sum of their links.
+    A text that loses all its lines becomes empty; a null text stays null.
     """
-    gone = repeated_lines(docs, text, id, percent).groupBy(id).agg(F.collect_set("line").alias("_gone"))
+    gone = repeated_lines(docs, text, id, percent).groupBy(id)
+    gone = gone.agg(F.sort_array(F.collect_set("line")).alias("_gone"), F.sum("links").alias("_links"))
     rows = docs.join(gone.hint("merge"), id, "left")
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_gone", i))
     return (
         rows.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-        .drop("_gone")
+        .withColumn("lines_removed", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")))
+        .withColumn("removed_lines", F.coalesce("_gone", F.array().cast("array<int>")))
+        .withColumn("n_links", F.coalesce("_links", F.lit(0)))
+        .drop("_gone", "_links")
     )

@@ -121,8 +121,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document with lines that repeat an earlier one, their number and places."""
-    repeats = line_dedup.repeated_lines(table(spark, folder, "documents"))
-    places = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("repeated_lines"))
-    return places.select("doc_id", F.size("repeated_lines").cast("long").alias("n_repeated"), "repeated_lines")
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one: what is left, their places and their links."""
+    rest = line_dedup.without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = [F.col("lines_removed").cast("long").alias("n_repeated"), F.col("removed_lines").alias("repeated_lines")]
+    return rest.select("doc_id", "text", *removed, "n_links")

@@ -11,6 +11,7 @@ import pytest
 from ecoscope.llm.components import components
 from ecoscope.llm.line_dedup import repeated_lines, without_repeated_lines
 from ecoscope.llm.near_duplicates import near_duplicates
+from ecoscope.llm.queries import texts_without_repeats
 
 SCHEMA = "doc_id bigint, text string, leader string, part int"
 
@@ -73,7 +74,7 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == 0
     assert repeated_lines(none).count() == 0
-    assert without_repeated_lines(none).columns == ["doc_id", "text", "leader", "part", "lines_removed"]
+    assert without_repeated_lines(none).columns == ["doc_id", "text", "leader", "part", "lines_removed", "removed_lines", "n_links"]
 
 
 def test_long_chain_is_one_component(spark):
@@ -94,9 +95,20 @@ def test_repeated_lines_equal_all_pairs(spark, texts):
             if any(similar(own, s) for s in before):
                 want.add((i, n))
             before.append(own)
-    assert {(r.doc_id, r.line) for r in repeated_lines(frame).collect()} == want
+    own = [(i, n, shingles(line, 5)) for i, text, *_ in docs if i is not None for n, line in enumerate((text or "").split("\n"))]
+    links = {(i, n): sum(similar(s, other) for *_, other in own) - 1 for i, n, s in own if (i, n) in want}
+    assert {(r.doc_id, r.line): r.links for r in repeated_lines(frame).collect()} == links
     cut = {r.doc_id: r for r in without_repeated_lines(frame).collect()}
     assert len(cut) == len(docs)
     for i, text, *_ in docs:
         left = None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in want)
         assert cut[i].text == left
+        assert cut[i].removed_lines == sorted(n for d, n in want if d == i)
+        assert cut[i].n_links == sum(links[i, n] for n in cut[i].removed_lines)
+
+
+def test_every_document_is_returned_without_its_repeats(spark, tmp_path):
+    rows = [(1, "one\ntwo"), (2, "two\nthree"), (3, "four")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(tuple(r) for r in texts_without_repeats(spark, str(tmp_path)).collect())
+    assert got == [(1, "one\ntwo", 0, [], 0), (2, "three", 1, [0], 1), (3, "four", 0, [], 0)]
