@@ -17,10 +17,12 @@ def dealt(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows (leader, id, part, asks) -> (cell, leader, role, id, part and the columns of ``texts``), ready for :func:`cells`.
 
     Members and askers of a leader are each cut into blocks by a hash of the id, and every pair of blocks
-    is a cell: all askers (role 0) meet all members (role 1), and only the askers' texts are copied.
+    is a cell: all askers (role 0) meet all members (role 1), and only the askers' texts are copied. A block
+    has ``BLOCK`` texts, or fewer if ``members`` has a column ``share``: the part of a block that a text fills.
     """
+    share = F.col("share") if "share" in members.columns else F.lit(1 / BLOCK)
     counts = members.groupBy("leader").agg(
-        F.ceil(F.count("*") / BLOCK).alias("_m"), F.ceil(F.sum(F.col("asks").cast("int")) / BLOCK).alias("_q")
+        F.ceil(F.sum(share)).alias("_m"), F.ceil(F.sum(F.when(F.col("asks"), share).otherwise(0.0))).alias("_q")
     )
     rows = members.join(counts.where("_q > 0"), "leader").withColumn("_h", F.xxhash64("id"))
     as_member = F.transform(_upto("_q"), lambda j: _place(1, F.pmod("_h", "_m"), j))

@@ -16,6 +16,7 @@ from ecoscope.llm import (
     quality_rules,
 )
 from ecoscope.llm import near_duplicates as near
+from ecoscope.llm import ngram_join
 from ecoscope.llm import toxicity as toxic
 from ecoscope.llm.samples import labelled_texts
 
@@ -126,3 +127,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     rest = line_dedup.without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
     removed = [F.col("lines_removed").cast("long").alias("n_repeated"), F.col("removed_lines").alias("repeated_lines")]
     return rest.select("doc_id", "text", *removed, "n_links")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their runs of five words, found without missing a link."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,16 @@ def stored(df: DataFrame) -> DataFrame:
     lost, and Spark plans them with the table's real size. The files stay in
     ``<shared folder>/corpus_tables`` until the folder's owner clears it.
     """
-    path = f"{shared_dir(df.sparkSession)}/corpus_tables/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    return stored_parts([df])
+
+
+def stored_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """Write each of ``parts`` as :func:`stored` does, before the next one is made, and read them as one table.
+
+    At least one part is needed, and all have the same columns.
+    """
+    path = None
+    for df in parts:
+        path = path or f"{shared_dir(df.sparkSession)}/corpus_tables/{uuid.uuid4().hex}"
+        df.write.mode("append").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
