@@ -8,9 +8,12 @@ compared in full only if they also share first shingles in the other orders.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,44 +23,55 @@ from ecoscope.llm.storage import stored
 from ecoscope.llm.words import blocks, mix, shingle_sets, words
 
 ORDERS = 3
-#: Shingles are counted in a table of this many bits of their hash: a fixed size for any corpus.
-COUNT_BITS = 16
+#: Shingles are counted in a table of this many bits of their hash, one byte each: a fixed size for any corpus.
+#: Where far more distinct shingles share it, common ones stand out less and more documents are compared.
+COUNT_BITS, _CHUNK_BITS = 26, 18
 #: Shingles of one side that meet in one cell, about.
 SHINGLES = 200_000
 
 
 def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """How common shingles are in the whole corpus, by the leading bits of their hash: 0 for most, up to 63.
+    """How common shingles are in the whole corpus: the rounded logarithm of their count, by leading bits of their hash.
 
     The classes only order shingles, so those that share a place with a common one can't change a result.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        total = np.zeros(1 << COUNT_BITS, np.uint8)
         for batch in batches:
             for _, texts in blocks(batch["text"]):
-                for own in shingle_sets(words(texts), width):
-                    np.add.at(total, (own >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["place", "n"])
-
-    sums = docs.select("text").mapInArrow(counted, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
-    total = np.zeros(1 << COUNT_BITS)
-    for row in sums.collect():
-        total[row["place"]] = row["n"]
-    usual = np.median(total[total > 0]) if total.any() else 1
-    return np.log2(1 + total / (4 * usual)).astype(np.uint64)
+                found = np.concatenate([np.empty(0, np.uint64), *shingle_sets(words(texts), width)])
+                place, n = np.unique(found >> np.uint64(64 - COUNT_BITS), return_counts=True)
+                place = place.astype(np.int64)
+                total[place] = np.minimum(total[place] + n, 255)
+        for chunk, counts in enumerate(total.reshape(-1, 1 << _CHUNK_BITS)):
+            if counts.any():
+                yield pa.RecordBatch.from_pylist([{"chunk": chunk, "counts": compress(counts.tobytes(), 1)}])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for chunk, parts in groupby(rows, lambda r: r["chunk"]):
+            total = np.zeros(1 << _CHUNK_BITS)
+            for part in parts:
+                total += np.frombuffer(decompress(part["counts"]), np.uint8)
+            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "classes": np.log2(1 + total).round().astype(np.uint8).tobytes()}])
+
+    parts = docs.select("text").mapInArrow(counted, "chunk bigint, counts binary").repartition("chunk").sortWithinPartitions("chunk")
+    classes = np.zeros((1 << COUNT_BITS - _CHUNK_BITS, 1 << _CHUNK_BITS), np.uint8)
+    for row in parts.mapInArrow(added, "chunk bigint, classes binary").collect():
+        classes[row["chunk"]] = np.frombuffer(row["classes"], np.uint8)
+    return classes.ravel()
 
 
 def first_shingles(own: np.ndarray, classes: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The first shingles of a set in one of the orders, as sorted keys; a similar set shares at least one."""
-    rarity = classes[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+    rarity = classes[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
     keys = rarity << np.uint64(58) | mix(own + np.uint64(order)) >> np.uint64(6)
     count = len(own) - -(-percent * len(own) // 100) + 1
     return np.sort(np.partition(keys, count - 1)[:count])
 
 
-def _described(docs: DataFrame, classes: np.ndarray, width: int, percent: int) -> DataFrame:
+def _described(docs: DataFrame, classes: Broadcast, width: int, percent: int) -> DataFrame:
     """Per document: id, number of shingles, a 128-bit digest of their set, and its first ones in the first order."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +79,7 @@ def _described(docs: DataFrame, classes: np.ndarray, width: int, percent: int) -
             for first, texts in blocks(batch["text"]):
                 sets = list(shingle_sets(words(texts), width))
                 sums = [[mix(s ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64) for s in sets] for salt in (0, 0xA5A5A5A5)]
-                keys = [first_shingles(s, classes, 0, percent) if len(s) else s for s in sets]
+                keys = [first_shingles(s, classes.value, 0, percent) if len(s) else s for s in sets]
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys).view(np.int64))
                 columns = [batch["id"].slice(first, len(texts)), pa.array(map(len, sets), pa.int64()), *(pa.array(s, pa.int64()) for s in sums), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", "first_shingles"])
@@ -104,19 +118,65 @@ def matches(sets: list[np.ndarray], split: int, classes: np.ndarray, percent: in
         yield q, np.flatnonzero(near) + split
 
 
-def _links(members: DataFrame, texts: DataFrame, classes: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Linked ids (a, b): each asker of a group with one similar member of every other part of it."""
+def _groups(postings: DataFrame, percent: int) -> DataFrame:
+    """Rows (shingle, size, id) -> (leader, id): any two ids with a common shingle and near enough sizes have a common leader.
+
+    Sizes fall into classes so wide that near enough ones are at most one class apart. Among the ids of a
+    shingle, each class is led by its own first id and by that of the class below. Rows are read in order
+    and never held, however many there are.
+    """
+    width = np.log(100.001 / percent)
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, below, own = None, (-2, 0), (-2, 0)
+        for shingle, size, id in _shared(batches):
+            found = []
+            for row in zip(shingle.tolist(), np.floor(np.log(size) / width).astype(np.int64).tolist(), id.tolist()):
+                if row[0] != last:
+                    last, below, own = row[0], (-2, 0), row[1:]
+                elif row[1] != own[0]:
+                    below, own = own, row[1:]
+                if below[0] == row[1] - 1:
+                    found.append((below[1], row[2]))
+                if own[1] != row[2]:
+                    found.append((own[1], row[2]))
+            leader, member = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(leader, pa.int64()), pa.array(member, pa.int64())], ["leader", "id"])
+
+    ordered = postings.repartition("shingle").sortWithinPartitions("shingle", "size", "id")
+    pairs = ordered.mapInArrow(grouped, "leader bigint, id bigint").distinct()
+    return pairs.union(pairs.select("leader", F.col("leader").alias("id")).distinct())
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted batches without rows whose first value is unlike both of its neighbours'."""
+    held, known = [np.empty(0, np.int64)] * 3, False
+    for batch in batches:
+        now = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
+        if len(now[0]):
+            same = now[0][1:] == now[0][:-1]
+            several = np.append(same, False)
+            several[1:] |= same
+            several[0] |= known
+            yield [c[:-1][several[:-1]] for c in now]
+            held, known = [c[-1:] for c in now], bool(several[-1])
+    if known:
+        yield held
+
+
+def _links(members: DataFrame, texts: DataFrame, classes: Broadcast, width: int, percent: int) -> DataFrame:
+    """Compare the texts that meet in a cell: as many linked ids (a, b) as it takes to join their parts."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell, split in cells(batches):
             ids, part = cell["id"].to_numpy(), cell["part"].to_numpy()
             sets = [s for _, block in blocks(cell["text"]) for s in shingle_sets(words(block), width)]
-            a, b = [], []
-            for q, hit in matches(sets, split, classes, percent):
-                hit = hit[part[hit] != part[q]]
-                _, first = np.unique(part[hit], return_index=True)
-                a += [int(ids[q])] * len(first)
-                b += ids[hit[first]].tolist()
+            a, b, part = [], [], part.copy()
+            for q, hit in matches(sets, split, classes.value, percent):
+                for h in hit[np.unique(part[hit], return_index=True)[1]]:
+                    if part[h] != part[q]:
+                        a.append(int(ids[q])), b.append(int(ids[h]))
+                        part[part == part[h]] = part[q]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return stored(dealt(members, texts).mapInArrow(linked, "a bigint, b bigint"))
@@ -133,7 +193,7 @@ def similar_documents(docs: DataFrame, text: str = "text", id: str = "doc_id", w
     whatever their texts. Other columns are not read.
     """
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    classes = frequency_classes(source, width)
+    classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(source, width))
     known = stored(_described(source, classes, width, percent))
     full = known.where("n_shingles > 0 and id is not null")
     equal = full.groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
@@ -141,9 +201,9 @@ def similar_documents(docs: DataFrame, text: str = "text", id: str = "doc_id", w
 
     share = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / SHINGLES).alias("share")
     firsts = classed.where("id = first").groupBy("id").agg(F.max("n_shingles").alias("n_shingles")).select("id", share)
-    postings = full.join(firsts.select("id"), "id", "left_semi").select("id", F.explode("first_shingles").alias("shingle"))
-    leaders = postings.groupBy("shingle").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    members = stored(postings.join(leaders, "shingle").select("leader", "id").distinct().join(firsts, "id"))
+    postings = full.join(firsts.select("id"), "id", "left_semi")
+    postings = postings.select(F.explode("first_shingles").alias("shingle"), F.col("n_shingles").alias("size"), "id")
+    members = stored(_groups(postings, percent).join(firsts, "id"))
     # Ids to look up grow with the corpus, so they are shuffled to the texts at every size, never broadcast.
     texts = stored(source.where("text <> ''").join(members.select("id").distinct().hint("merge"), "id"))
 

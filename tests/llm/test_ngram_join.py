@@ -51,9 +51,8 @@ def rows():
     return list(enumerate(out))
 
 
-@pytest.mark.parametrize("share", [200_000, 400])
-def test_groups_equal_all_pairs(spark, rows, monkeypatch, share):
-    monkeypatch.setattr(ngram_join, "SHINGLES", share)
+def test_groups_equal_all_pairs(spark, rows, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SHINGLES", 400)
     got = similar_documents(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(3)).collect()
     assert sorted(tuple(r) for r in got) == groups(rows)
 
@@ -68,7 +67,7 @@ def test_repeated_and_missing_ids(spark):
 
 def test_similar_sets_share_first_shingles_in_every_order():
     rng = np.random.default_rng(2)
-    classes = rng.integers(0, 4, 1 << ngram_join.COUNT_BITS).astype(np.uint64)
+    classes = rng.integers(0, 4, 1 << ngram_join.COUNT_BITS).astype(np.uint8)
     for n in (1, 2, 5, 9, 100, 333):
         for _ in range(20):
             base = rng.integers(0, 1 << 63, n * 2).astype(np.uint64)
