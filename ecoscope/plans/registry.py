@@ -128,7 +128,7 @@ def transitive_dependencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dependency_rank(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
-    return G.dependency_rank(_common(spark, root, names), latest(spark, root), closure(spark, root))
+    return G.dependency_rank(_common(spark, root, names), _snapshot(spark, root), G.dependency_counts(_edges(spark, root)))
 
 
 def dependency_rank(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
@@ -138,13 +138,12 @@ def dependency_rank(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURAT
 
 def reverse_dependents(spark: SparkSession, root: str) -> DataFrame:
     """How many packages transitively and directly depend on each package."""
-    edges = _edges(spark, root)
-    return G.reverse_dependents(G.transitive_dependencies(edges), edges)
+    return G.reverse_dependents(_edges(spark, root))
 
 
 def dependency_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Members of dependency cycles with a cycle id and size."""
-    return G.dependency_cycles(closure(spark, root))
+    return G.dependency_cycles(_edges(spark, root))
 
 
 def package_popularity(spark: SparkSession, root: str) -> DataFrame:
