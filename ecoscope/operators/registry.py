@@ -150,9 +150,9 @@ def latest_version(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _applying_rules(latest: DataFrame, runtime: str = RUNTIME_NAME) -> Column:
-    """The runtime compat rules whose range covers the latest version, with keyed bounds."""
-    keyed = F.transform(
+def keyed_rules() -> Column:
+    """A package row's compat rules with the keys of their bounds."""
+    return F.transform(
         F.coalesce(F.col("compat"), F.array()),
         lambda r: F.named_struct(
             F.lit("target"), r["target"],
@@ -165,7 +165,16 @@ def _applying_rules(latest: DataFrame, runtime: str = RUNTIME_NAME) -> Column:
             ),
         ),
     )
-    return F.filter(keyed, lambda r: (r["target"] == runtime) & in_range(F.col("key"), r["lo"], r["hi"]))
+
+
+def _applying_rules(latest: DataFrame, runtime: str = RUNTIME_NAME) -> Column:
+    """The runtime compat rules whose range covers the latest version, with keyed bounds."""
+    return F.filter(keyed_rules(), lambda r: (r["target"] == runtime) & in_range(F.col("key"), r["lo"], r["hi"]))
+
+
+def within(bounds: Column, key: Column) -> Column:
+    """``key`` lies in some interval of each of ``bounds``, an array of arrays of intervals."""
+    return F.forall(bounds, lambda b: F.exists(b, lambda a: F.coalesce(in_range(key, a["lo"], a["hi"]), F.lit(False))))
 
 
 def _allows(rules: Column, rt_key: Column) -> Column:

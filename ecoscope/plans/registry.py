@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ecoscope.functions.versions import parse_version
 from ecoscope.operators import graph as G
+from ecoscope.operators import history as HIST
 from ecoscope.operators import matrix as M
 from ecoscope.operators import registry as REG
+from ecoscope.operators import requests as REQ
+from ecoscope.operators import resolution as RES
 from ecoscope.operators.attempts import failure_attribution as _failure_attribution
-from ecoscope.session import output_dir
+from ecoscope.session import cut_lineage, output_dir
 from ecoscope.sources import read
 
 LATEST_COLUMNS = ["uuid", "registry", "package", "version", "tree_sha1"]
@@ -227,3 +230,45 @@ def failure_attribution(spark: SparkSession, root: str) -> DataFrame:
     from ecoscope.plans.results import last_attempts
 
     return _failure_attribution(last_attempts(spark, root), closure(spark, root))
+
+
+def held_back_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Dependencies whose latest version the bounds of a package's latest version keep out."""
+    return RES.held_back_dependencies(_snapshot(spark, root))
+
+
+def installable_packages(spark: SparkSession, root: str, names=REG.DEFAULT_CONFIGURATIONS) -> DataFrame:
+    """How many versions of each package can be installed on each chosen configuration, with all they need."""
+    rows, _ = _chosen(spark, root, names)
+    return RES.installable_packages(_snapshot(spark, root), rows, read(spark, root, "stdlib_list"))
+
+
+def request_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Whole planning job for test requests: jobs and skip rows of each request on its own configurations.
+
+    Writes the rejected requests with their cause, the jobs with fewest transitive dependencies first, and
+    the skip rows; returns the written jobs and skip rows.
+    """
+    rows, configs = _chosen(spark, root, None)
+    known = [r["configuration"] for r in rows]
+    requests = REQ.checked_requests(read(spark, root, "test_requests"), known)
+    requests.where("cause is not null").drop("wanted").write.mode("overwrite").parquet(output_dir(spark, root, "rejected_requests"))
+    accepted = requests.where("cause is null")
+    candidates = REQ.common_candidates(accepted, _overlay(spark, root, known))
+    plan = cut_lineage(REQ.request_plan(accepted, candidates, configs, M.policy_apply(_policy(spark, root))))
+    counts = G.known_counts(plan, _snapshot(spark, root), G.dependency_counts(_edges(spark, root)))
+    plan = plan.join(counts, "package", "left").select(*plan.columns, "n_deps")
+    jobs, skips = output_dir(spark, root, "requested_jobs"), output_dir(spark, root, "requested_skips")
+    plan.where("status is null").orderBy(F.asc_nulls_last("n_deps"), "package").write.mode("overwrite").parquet(jobs)
+    plan.where("status is not null").write.mode("overwrite").parquet(skips)
+    return spark.read.schema(plan.schema).parquet(jobs, skips)
+
+
+def regression_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Since when every failing package fails, and whether its own release, a dependency's or the runtime came then."""
+    return HIST.regression_origin(read(spark, root, "result_history"), _edges(spark, root))
+
+
+def breaking_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Releases after which packages that depend on them broke, beside the usual share of breakage."""
+    return HIST.breaking_releases(read(spark, root, "result_history"), _edges(spark, root))

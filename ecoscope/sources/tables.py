@@ -48,6 +48,18 @@ SCHEMAS: dict[str, str] = {
         "env:map<string,string>,artifacts:array<struct<filename:string,download_url:string,"
         "sha1sum:string>>>>"
     ),
+    "compile_runs": (
+        "run_id bigint, evaluation string, configuration string, package string, attempt int, "
+        "started_at timestamp, ended_at timestamp, exit_code int, kill_reason string, log string"
+    ),
+    "result_history": (
+        "evaluation string, evaluated_at timestamp, configuration string, package string, version string, "
+        "status string, reason string, duration double, input_output bigint"
+    ),
+    "test_requests": (
+        "request_id bigint, requested_at timestamp, configurations array<string>, "
+        "packages array<struct<name:string,uuid:string,version:string,url:string,rev:string>>"
+    ),
 }
 
 
