@@ -9,6 +9,7 @@ notices, adverts, forms, comments and the like are removed everywhere.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -29,15 +30,15 @@ _TOKEN = re.compile(
     r"|</?[a-z!?][^>]*>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _REMOVED_TAGS = set("nav header footer aside form head menu dialog button select".split())
-#: Words in class, id and role that name what is not the article, and words that overrule them.
+#: Words in class, id and role that name what is not the article, and words that overrule them unless one of them stands last.
 _REMOVED_NAMES = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice notices "
@@ -66,7 +67,8 @@ def blocks_of(html: str) -> list[tuple[str, bool, str, str]]:
         parts.clear()
 
     place = ("", False)
-    for token in [*_TOKEN.finditer(html), None]:
+    html, tokens = _tokens(html)
+    for token in tokens:
         _, path, removed, article = stack[-1]
         if not removed and (text := html[end : token.start() if token else len(html)]):
             if not parts:
@@ -94,32 +96,63 @@ def blocks_of(html: str) -> list[tuple[str, bool, str, str]]:
             _, path, removed, article = stack[-1]
         if tag in _EMPTY:
             continue
-        names = _names(token[4]) if token[4] else []
+        names, hidden = _attributes(token[4]) if token[4] else ([], False)
         if tag in _BLOCKS or tag in _REMOVED_TAGS:
             inner.setdefault(path, []).append(tag)
             path = f"{path}/{'.'.join([tag, *names])}"
-        removed = removed or tag in _REMOVED_TAGS or _is_removed(names) or bool(token[4] and _HIDDEN.search(token[4]))
+        removed = removed or tag in _REMOVED_TAGS or _is_removed(names) or hidden
         stack.append((tag, path, removed, article or tag in ("article", "main")))
     close()
     return [(path, article, " ".join(inner.get(path, ())), text) for path, article, text in found]
 
 
-def _names(attributes: str) -> list[str]:
-    return sorted({w.lower() for m in _ATTRIBUTE.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").split()})
+def _tokens(html: str) -> tuple[str, list[re.Match | None]]:
+    """The page with its markup found, and None for its end. Each character is read a bounded number of times."""
+    # No tag ends in what follows the last ">", so it isn't searched for one from each "<" again.
+    last = html.rfind(">") + 1
+    found = list(_TOKEN.finditer(html, 0, last))
+    if found and found[-1].end() == last and _is_open(found[-1]):
+        return html[:last], [*found, None]
+    return html[:last] + html[last:].partition("<!--")[0], [*found, None]
+
+
+def _is_open(token: re.Match) -> bool:
+    """Whether a comment or an element without markup inside runs on to the end of the page."""
+    if token[1]:
+        return not re.search(rf"</{token[1]}\s*>\Z", token[0][-len(token[1]) - 99 :], re.I)
+    return token[0].startswith("<!--") and not token[0].endswith("-->")
+
+
+def _attributes(text: str) -> tuple[list[str], bool]:
+    """The words of class, id and role, and whether the element is hidden."""
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in reversed(list(_ATTRIBUTE.finditer(text)))}
+    names = sorted({w.lower() for key in ("class", "id", "role") for w in found.get(key, "").split()})
+    return names, "hidden" in found or found.get("aria-hidden", "").lower() == "true" or bool(_NOT_SHOWN.search(found.get("style", "")))
 
 
 def _is_removed(names: list[str]) -> bool:
-    words = {w for name in names for w in re.split(r"[-_\d]+", name)}
+    parts = [[w for w in re.split(r"[-_\d]+", name) if w] for name in names]
+    words = {w for part in parts for w in part}
+    # The last word says what it is: "post-comments" are comments, "comment-text" may be text.
+    if any(len(part) > 1 and part[-1] in _REMOVED_NAMES and part[0] in _KEPT_NAMES for part in parts):
+        return True
     return bool(words & _REMOVED_NAMES) and not words & _KEPT_NAMES
 
 
 def main_text(html: str | None, repeated: list[str] | None = None) -> str:
     """The page's article, one block a line, without branches whose path is in ``repeated``.
 
-    A page that marks an article has only the blocks inside it; another has all that are left.
+    A page that marks an article has only the blocks inside it; another has all that are left. The branch
+    with most of a marked article's text is its body, and stays however many pages repeat it.
     """
-    skipped = tuple(repeated or ())
-    found = [b for b in blocks_of(html or "") if not any(b[0] == s or b[0].startswith(s + "/") for s in skipped)]
+    within = lambda path, branch: path == branch or path.startswith(branch + "/")
+    found, skipped, size = blocks_of(html or ""), list(repeated or ()), Counter()
+    for path, article, _, text in found:
+        size[path] += article * len(text)
+    if skipped and size.total():
+        body = max(size, key=size.get)
+        skipped = [s for s in skipped if not within(body, s)]
+    found = [b for b in found if not any(within(b[0], s) for s in skipped)]
     marked = [b for b in found if b[1]]
     return "\n".join(text for *_, text in marked or found)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,31 @@ def test_context_words_raise_the_score(spark):
     assert near > far
 
 
+def test_page_parts_by_name_and_attribute():
+    text = "<article class='overflow-hidden' style='overflow: hidden'><p>story</p>{}</article>"
+    for gone in ("<p hidden>x</p>", "<p aria-hidden=true>x</p>", "<p style='display: none'>x</p>", "<div class=post-comments>x</div>", "<div class=main-menu>x</div>", "<div id=page-footer>x</div>"):
+        assert html_text.main_text(text.format(gone)) == "story"
+    for kept in ("<p class=comment-text>x</p>", "<div title='hidden menu'>x</div>"):
+        assert html_text.main_text(text.format(kept)) == "story\nx"
+
+
+def test_unclosed_markup_takes_linear_time():
+    begin = time.perf_counter()
+    assert html_text.main_text("<p>a</p>" + "<a " * 200_000).startswith("a\n<a <a")
+    assert html_text.main_text("<p>a</p>b<!-- <a " + "<a " * 200_000) == "a\nb"
+    assert html_text.main_text("<p>a</p><script>x > y <a " + "<a " * 200_000) == "a"
+    assert time.perf_counter() - begin < 20
+
+
+def test_copies_with_lines_of_their_own_keep_their_article(spark):
+    # Made-up pages: nearly all addresses of the host show one article, each with its own date.
+    page = "<div class=box>Join us</div><main><p class=date>day {}</p><p>{}</p><div class=tip>Read on</div></main>"
+    texts = ["the story that many addresses show"] * 200 + [f"another story, number {i}" for i in range(12)]
+    rows = [(i, "http://a.org/x", page.format(i, text)) for i, text in enumerate(texts)]
+    got = html_text.page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in got} == {i: f"day {i}\n{text}" for i, text in enumerate(texts)}
+
+
 def test_page_text():
     page = (
         '<title>t</title><nav><a>menu</a></nav><div class="cookie-notice">ok?</div><article><h1>A &amp; B</h1>'
