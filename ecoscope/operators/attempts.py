@@ -87,26 +87,29 @@ def keep_last_attempt(attempts: DataFrame, keys: list[str] = SLOT) -> DataFrame:
 def compiled_merge(stages: DataFrame, attempts: DataFrame) -> DataFrame:
     """Fold each compiled-mode run's compile stage into its test attempt.
 
-    ``stages`` has one row per compile stage: ``run_id`` of the test stage it
-    precedes, ``exit_code``, ``kill_reason`` and the stage's ``log``. The stage
+    ``stages`` has one row per ended compile stage: ``run_id`` of the test stage it
+    precedes, whose evaluation, configuration, package and attempt it is part of,
+    ``exit_code``, ``kill_reason`` and the stage's ``log``. The stage
     is judged by the exit-code rules alone. A failed compile becomes
     ``fail/uncompilable``; a crashed or killed one keeps its reason; all three
     replace the test outcome with no version, zero duration, zero input/output
-    and the compile log. After a successful compile the test outcome stands and
-    the compile log is put before the test log. Attempts without a compile
+    and the compile log, and make an attempt of their own where no test stage
+    followed. After a successful compile the test outcome stands and
+    the compile log is put before the test log; without a test stage there is
+    nothing to report. Attempts without a compile
     stage pass unchanged. Stage rows delivered twice count once; a shuffle join
     on the unique ``run_id``.
     """
+    slot = [c for c in ("evaluation", "configuration", "package", "attempt") if c in stages.columns and c in attempts.columns]
     judged = exit_outcome(stages.dropDuplicates(["run_id"]).withColumn("goal", F.lit("compiled"))).select(
         "run_id",
-        F.col("status").alias("_c_status"),
-        F.col("reason").alias("_c_reason"),
-        F.col("log").alias("_c_log"),
+        *[F.col(c).alias(f"_c_{c}") for c in (*slot, "status", "reason", "log")],
     )
-    j = attempts.join(judged, "run_id", "left")
+    j = attempts.join(judged, "run_id", "full")
     failed = F.col("_c_status").isin(*BAD_STATUSES)
     log = F.col("log")
     merged = {
+        **{c: F.coalesce(c, f"_c_{c}") for c in slot},
         "status": F.when(failed, F.col("_c_status")).otherwise(F.col("status")),
         "reason": F.when(F.col("_c_status") == "fail", F.lit("uncompilable"))
         .when(failed, F.col("_c_reason"))
@@ -119,7 +122,8 @@ def compiled_merge(stages: DataFrame, attempts: DataFrame) -> DataFrame:
         .when(log.isNull(), F.col("_c_log"))
         .otherwise(F.concat(F.col("_c_log"), log)),
     }
-    return j.withColumns({k: v for k, v in merged.items() if k in attempts.columns}).select(*attempts.columns)
+    rows = j.withColumns({k: v for k, v in merged.items() if k in attempts.columns})
+    return rows.where(F.col("status").isNotNull()).select(*attempts.columns)
 
 
 def reason_summary(last: DataFrame) -> DataFrame:

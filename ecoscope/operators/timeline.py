@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 MINUTE_US = 60 * 1_000_000
 HOUR_US = 3600 * 1_000_000
+# Doublings of an hour that a run is cut into: together they cover any span of timestamps.
+SPANS = 34
 
 
 def _us(c: Column | str) -> Column:
@@ -65,12 +67,31 @@ def concurrency_profile(runs: DataFrame) -> DataFrame:
     )
 
 
+def hour_spans(first: Column, last: Column) -> Column:
+    """The hours ``first`` to ``last`` as few aligned spans: an array of (size, place).
+
+    A span of size s covers the 2^s hours from place * 2^s on. At most two of each size are needed, so a
+    run of any length gives a few of them; an hour lies in one span of each size.
+    """
+
+    def at(size: Column) -> Column:
+        low = -F.floor(-first / F.pow(F.lit(2), size)).cast("long")
+        high = F.floor((last + 1) / F.pow(F.lit(2), size)).cast("long")
+        left = F.when((low < high) & (low % 2 != 0), F.struct(size.alias("size"), low.alias("place")))
+        right = F.when((low < high) & (high % 2 != 0), F.struct(size.alias("size"), (high - 1).alias("place")))
+        return F.array(left, right)
+
+    spans = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(SPANS)), at))
+    return F.filter(spans, lambda s: s.isNotNull())
+
+
 def progress_eta(runs: DataFrame) -> DataFrame:
     """Remaining jobs and estimated seconds to finish of each evaluation, at every hour from its start.
 
     Instants are the evaluation's first queueing plus whole hours, up to its last
     end. The estimate scales elapsed time by the share of jobs done and adds the
-    unused time limit of the running job that started last.
+    unused time limit of the running job that started last. The hours of a run are
+    kept as a few spans, and each instant looks up the spans it lies in.
     """
     start = runs.groupBy("evaluation").agg(
         F.min("queued_at").alias("start"), F.max("ended_at").alias("last_end"), F.count(F.lit(1)).alias("jobs")
@@ -85,17 +106,21 @@ def progress_eta(runs: DataFrame) -> DataFrame:
     done = r.where(F.col("ended_at").isNotNull()).groupBy("evaluation", k_end.alias("k")).agg(
         F.count(F.lit(1)).alias("d_done")
     )
-    # Each run is listed at the instants it is running: its run length in hours, plus one.
     last_k = instants.groupBy("evaluation").agg(F.max("k").alias("kmax"))
     r2 = r.where(F.col("started_at").isNotNull()).join(F.broadcast(last_k), "evaluation")
     upto = F.least(F.coalesce(k_end - 1, F.col("kmax")), F.col("kmax"))
     alive = r2.where(k_start <= upto).select(
-        "evaluation", "run_id", "started_at", "time_limit", F.explode(F.sequence(k_start, upto)).alias("k")
+        "evaluation", "run_id", "started_at", "time_limit", F.inline(hour_spans(k_start, upto))
     )
-    running = alive.groupBy("evaluation", "k").agg(
+    spans = alive.groupBy("evaluation", "size", "place").agg(
         F.count(F.lit(1)).alias("running"),
         F.max(F.struct("started_at", "run_id", "time_limit")).alias("latest"),
     )
+    lookups = instants.select("evaluation", "k", F.explode(F.sequence(F.lit(0), F.lit(SPANS))).alias("size"))
+    lookups = lookups.withColumn("place", F.floor(F.col("k") / F.pow(F.lit(2), "size")).cast("long"))
+    running = lookups.join(spans, ["evaluation", "size", "place"]).groupBy("evaluation", "k").agg(
+        F.sum("running").alias("running"), F.max("latest").alias("latest")
+    )
     w = Window.partitionBy("evaluation").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = F.timestamp_micros(_us("start") + F.col("k") * HOUR_US)
     out = (

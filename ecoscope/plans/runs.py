@@ -110,13 +110,10 @@ def attempts(spark: SparkSession, root: str, with_log: bool = False) -> DataFram
     return att.join(logs, "run_id", "left")
 
 
-def compiled_attempts(spark: SparkSession, root: str, stages: DataFrame) -> DataFrame:
-    """Attempts with their logs, compile stages of compiled-mode runs folded in.
-
-    ``stages`` holds the compile stages as ``(run_id, exit_code, kill_reason, log)``.
-    """
+def compiled_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts with their logs, compile stages folded in; a failed compile is an attempt without a test stage."""
     att = attempts(spark, root, with_log=True).select(*ATTEMPT_COLUMNS, "log")
-    return A.compiled_merge(stages, att)
+    return A.compiled_merge(R.finished(read(spark, root, "compile_runs")), att)
 
 
 def run_ingest(spark: SparkSession, root: str) -> DataFrame:

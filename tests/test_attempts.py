@@ -104,3 +104,23 @@ def test_compiled_merge(spark):
         5: ("2.0.0", "test", None, 12.0, 6, "tests ran\n"),
         6: ("2.0.0", "load", None, 3.0, 1, "compiled\n"),
     }
+
+
+def test_compile_stages_join_their_attempts(spark):
+    """Made-up runs: compiles that work, fail, crash or are killed, with and without a test stage."""
+    slot = ("e", "compiled", "P", 1)
+    attempts = [(i, *slot, "1.0.0", "test", None, 5.0, 7, f"test {i}\n") for i in (1, 2, 3)]
+    stages = [(1, *slot, 0, None, "built\n"), (1, *slot, 0, None, "built\n"), (2, *slot, 1, None, "no\n"), (4, *slot, 1, None, "no image\n"), (5, *slot, 139, None, None), (6, *slot, None, "time_limit", "slow\n"), (7, *slot, 0, None, "built\n")]
+    key = "run_id bigint, evaluation string, configuration string, package string, attempt int, "
+    merged = A.compiled_merge(
+        spark.createDataFrame(stages, key + "exit_code int, kill_reason string, log string"),
+        spark.createDataFrame(attempts, key + "version string, status string, reason string, duration double, input_output bigint, log string"),
+    )
+    assert {tuple(r) for r in merged.collect()} == {
+        (1, *slot, "1.0.0", "test", None, 5.0, 7, "built\ntest 1\n"),
+        (2, *slot, None, "fail", "uncompilable", 0.0, 0, "no\n"),
+        (3, *slot, "1.0.0", "test", None, 5.0, 7, "test 3\n"),
+        (4, *slot, None, "fail", "uncompilable", 0.0, 0, "no image\n"),
+        (5, *slot, None, "crash", "segfault", 0.0, 0, None),
+        (6, *slot, None, "kill", "time_limit", 0.0, 0, "slow\n"),
+    }
