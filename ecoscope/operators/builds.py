@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecoscope.functions.ranking import dense_rank_of
 from ecoscope.functions.versions import parse_version
 
 FINISHED_STATES = ("finished", "passed", "failed")
@@ -180,3 +181,66 @@ def runtime_source(configs: DataFrame, releases: DataFrame, artifacts: DataFrame
         .when(F.col("runtime_version") == "nightly", F.col("nightly_url"))
     )
     return j.select("configuration", source.alias("source"), location.alias("location"))
+
+
+def resolve_refs(specs: DataFrame, tags: DataFrame, home: str) -> DataFrame:
+    """(spec, repo, ref, modifier, error): which repository and ref each runtime source names.
+
+    A source is ``repo#ref``, or a ref of the repository ``home``. From its first ``~`` or ``^`` on, a ref
+    says how far to step back, its modifier. The ref ``stable`` stands for the repository's highest release
+    in ``tags`` (repo, tag); without one it stays, with an error. A source with several ``#`` is invalid.
+    """
+    released = tags.where(~F.col("tag").contains("-")).withColumn("key", parse_version(F.col("tag"))["key"])
+    released = released.where("key is not null").groupBy("repo").agg(F.max(F.struct("key", "tag"))["tag"].alias("tag"))
+    signs = F.length("spec") - F.length(F.replace(F.col("spec"), F.lit("#")))
+    whole = F.substring_index("spec", "#", -1)
+    step = F.regexp_extract(whole, r"(?s)[~^].*$", 0)
+    parts = specs.select("spec").distinct().select(
+        "spec",
+        F.when(signs == 0, home).when(signs == 1, F.substring_index("spec", "#", 1)).alias("repo"),
+        F.when(signs < 2, F.regexp_replace(whole, r"(?s)[~^].*$", "")).alias("ref"),
+        F.when((signs < 2) & (step != ""), step).alias("modifier"),
+        F.when(signs > 1, "invalid_spec").alias("error"),
+    )
+    stable = F.coalesce(F.col("ref") == "stable", F.lit(False))
+    return parts.join(released, "repo", "left").select(
+        "spec", "repo", F.when(stable, F.coalesce("tag", "ref")).otherwise(F.col("ref")).alias("ref"), "modifier",
+        F.when(stable & F.col("tag").isNull(), "no_release").otherwise(F.col("error")).alias("error"),
+    )
+
+
+def runtime_builds(builds: DataFrame, branch: str = "main", step_key: str = f"build_{DEFAULT_TRIPLET}") -> DataFrame:
+    """(build_id, created, place): the builds of ``branch`` that made a runtime, numbered in order of time."""
+    made = builds.where((F.col("branch") == branch) & F.col("state").isin(*ARTIFACT_STATES))
+    made = made.where(F.exists("jobs", lambda j: F.coalesce(j["step_key"] == step_key, F.lit(False))))
+    made = made.select("build_id", "number", parse_ci_time(F.col("created_at")).alias("created")).where("created is not null")
+    order = F.format_string("%020d%020d", F.unix_micros("created"), F.col("number")).alias("order")
+    return dense_rank_of(made.select("build_id", "created", order), "order", out="place").drop("order")
+
+
+def runtime_bisect(regressions: DataFrame, began: DataFrame, runtimes: DataFrame) -> DataFrame:
+    """For packages that one change of the runtime broke, the builds that can be to blame and the one to test next.
+
+    ``regressions`` has (configuration, last_good, first_bad, package), ``began`` (evaluation, at) and
+    ``runtimes`` the result of :func:`runtime_builds`. An evaluation ran on the newest build made before it
+    began; it is looked up among those of the same day, else among each earlier day's last ones.
+    """
+    groups = regressions.groupBy("configuration", "last_good", "first_bad").agg(F.sort_array(F.collect_set("package")).alias("packages"))
+    wanted = groups.select(F.explode(F.array("last_good", "first_bad")).alias("evaluation")).distinct()
+    wanted = wanted.join(began, "evaluation").withColumn("day", F.to_date("at"))
+    known = runtimes.withColumn("day", F.to_date("created")).withColumn("build", F.struct("place", "build_id"))
+    days = known.groupBy("day").agg(F.max("build").alias("last")).join(wanted.select("day").distinct(), "day", "full")
+    # One row per day, so a single ordered window stays small.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("day", F.max("last").over(earlier).alias("before"))
+    same = wanted.join(known, "day").where("created <= at").groupBy("evaluation").agg(F.max("build").alias("same"))
+    ran = wanted.join(days, "day").join(same, "evaluation", "left").select("evaluation", F.coalesce("same", "before").alias("build"))
+    good, bad = (ran.withColumnsRenamed({"evaluation": e, "build": b}) for e, b in (("last_good", "good"), ("first_bad", "bad")))
+    rows = groups.join(good, "last_good", "left").join(bad, "first_bad", "left")
+    rows = rows.withColumn("n_suspects", F.col("bad.place") - F.col("good.place"))
+    middle = F.when(F.col("n_suspects") > 0, F.expr("good.place + (n_suspects + 1) div 2"))
+    following = runtimes.select("place", F.col("build_id").alias("next_build"))
+    return rows.withColumn("place", middle).join(following, "place", "left").select(
+        "configuration", "last_good", "first_bad", "packages", F.col("good.build_id").alias("good_build"),
+        F.col("bad.build_id").alias("bad_build"), "n_suspects", "next_build",
+    )

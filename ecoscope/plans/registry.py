@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoscope.functions.versions import parse_version
+from ecoscope.operators import builds as B
 from ecoscope.operators import graph as G
 from ecoscope.operators import history as HIST
 from ecoscope.operators import matrix as M
@@ -272,3 +273,12 @@ def regression_origin(spark: SparkSession, root: str) -> DataFrame:
 def breaking_releases(spark: SparkSession, root: str) -> DataFrame:
     """Releases after which packages that depend on them broke, beside the usual share of breakage."""
     return HIST.breaking_releases(read(spark, root, "result_history"), _edges(spark, root))
+
+
+def runtime_bisect(spark: SparkSession, root: str) -> DataFrame:
+    """The runtime builds that can have broken packages on nightly configurations, and the one to test next."""
+    history = read(spark, root, "result_history")
+    nightly = _configs(spark, root).where("runtime_version = 'nightly'").select("configuration")
+    broken = regression_origin(spark, root).where("origin = 'runtime'").join(nightly, "configuration", "left_semi")
+    began = history.groupBy("evaluation").agg(F.min("evaluated_at").alias("at"))
+    return B.runtime_bisect(broken, began, B.runtime_builds(read(spark, root, "ci_builds")))
