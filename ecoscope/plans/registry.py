@@ -282,3 +282,8 @@ def runtime_bisect(spark: SparkSession, root: str) -> DataFrame:
     broken = regression_origin(spark, root).where("origin = 'runtime'").join(nightly, "configuration", "left_semi")
     began = history.groupBy("evaluation").agg(F.min("evaluated_at").alias("at"))
     return B.runtime_bisect(broken, began, B.runtime_builds(read(spark, root, "ci_builds")))
+
+
+def runtime_slowdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Packages whose tests take more CPU time on a configuration than on stable, over all earlier evaluations."""
+    return HIST.runtime_slowdowns(read(spark, root, "result_history"))
