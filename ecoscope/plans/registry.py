@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ecoscope.functions.versions import parse_version
 from ecoscope.operators import builds as B
+from ecoscope.operators import coverage as COV
 from ecoscope.operators import graph as G
 from ecoscope.operators import history as HIST
 from ecoscope.operators import matrix as M
@@ -287,3 +288,10 @@ def runtime_bisect(spark: SparkSession, root: str) -> DataFrame:
 def runtime_slowdowns(spark: SparkSession, root: str) -> DataFrame:
     """Packages whose tests take more CPU time on a configuration than on stable, over all earlier evaluations."""
     return HIST.runtime_slowdowns(read(spark, root, "result_history"))
+
+
+def smoke_suite(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
+    """Healthy packages whose tests together load most of the ecosystem, to run before a whole evaluation."""
+    packages = latest(spark, root)
+    healthy = COV.healthy_packages(read(spark, root, "result_history"))
+    return COV.smoke_suite(packages, G.direct_dependencies(packages), healthy, size)
