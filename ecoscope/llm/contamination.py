@@ -8,7 +8,7 @@ text, and Myers' bit-parallel algorithm measures the edit distance around each h
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecoscope.llm.storage import stored_parts
+
 #: Edits allowed per hundred characters of an item.
 PERCENT = 8
 #: Items searched for in one pass over the documents; more items take more passes.
@@ -110,18 +112,16 @@ def contaminated(
     A document holds an item if some part of its text becomes the item by at most ``percent`` edits per
     hundred characters, after lower-casing and with white space as single spaces. ``distance`` is the
     number of edits. Items without id or text match nothing; so do null and empty documents. The items
-    are read in blocks of ``ITEMS_PER_PASS``, each searched for in all documents.
+    are read in blocks of ``ITEMS_PER_PASS``, each searched for in all documents; its finds are written to
+    the shared folder before the next block is read. Repeated documents repeat their rows.
     """
     items = benchmark.select(F.col(item_id).cast("long"), F.col(item_text).cast("string")).dropna().distinct()
     known = (Item(i, t, len(t) * percent // 100) for i, t in map(lambda r: (r[0], plain(r[1])), items.toLocalIterator()) if t)
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text")).where("text <> ''")
     kind = rows.schema["id"].dataType.simpleString()
-    found = None
-    for block in batched(known, ITEMS_PER_PASS):
-        part = rows.mapInArrow(_search(list(block)), f"id {kind}, item_id bigint, distance int")
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = rows.select("id", F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("distance")).limit(0)
+    blocks = batched(known, ITEMS_PER_PASS)
+    blocks = chain([next(blocks, ())], blocks)
+    found = stored_parts(rows.mapInArrow(_search(list(b)), f"id {kind}, item_id bigint, distance int") for b in blocks)
     return found.withColumnRenamed("id", id)
 
 

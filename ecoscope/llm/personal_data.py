@@ -54,6 +54,14 @@ KINDS = [
         0.9,
         "iban|account|bank|konto|compte|cuenta",
     ),
+    # Without a country's code, only a word nearby tells a phone number from any other number.
+    Kind(
+        "local_phone",
+        "0[0-9]",
+        "(?<![A-Za-z0-9.+-])0[0-9]{1,4}[\\x20/-]?[0-9](?:[\\x20-]?[0-9]){5,8}(?![\\x20.-]?[0-9])",
+        0.45,
+        "phone|call|tel|fax|mobile|telefon",
+    ),
 ]
 #: Characters before a span that are searched for context words, and what such a word adds.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.1
@@ -94,7 +102,7 @@ def _confirmed(kind: str, value: Column) -> Column:
         return value.rlike(f"^{_BYTE}(?:\\.{_BYTE}){{3}}$")
     if kind == "card":
         return luhn(_digits(value))
-    if kind == "phone":
+    if kind in ("phone", "local_phone"):
         return F.length(_digits(value)).between(9, 15)
     return mod97(value) if kind == "iban" else F.lit(True)
 
@@ -135,13 +143,14 @@ def _found(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.needs), spans).otherwise(F.array().cast(_SPANS))
 
 
-def personal_data(docs: DataFrame, text: str = "text", min_score: float = 0.0) -> DataFrame:
+def personal_data(docs: DataFrame, text: str = "text", min_score: float = 0.5) -> DataFrame:
     """Add ``spans`` to ``docs``, replacing a column of that name: the personal data of each whole text.
 
     ``spans`` is an array of (start, order, kind, end, score) by start, then by the order of ``KINDS``;
     places count code points from 0 and ``end`` is exclusive. Spans of one kind never overlap; those of
     different kinds may. A match that its check refuses is dropped and not tried again in part. Spans
-    scored below ``min_score`` are left out. A null or empty text has no spans.
+    scored below ``min_score`` are left out; by default, these are local phone numbers without a word such
+    as "call" before them. A null or empty text has no spans.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     spans = F.array_sort(F.concat(*(_found(whole, kind) for kind in KINDS)))

@@ -61,7 +61,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts by kind, a digest of the plain kinds' spans, and all spans."""
+    """Personal data in every document: counts by kind, a digest of the plain kinds' spans, all spans and their scores."""
     found = personal_data.personal_data(table(spark, folder, "documents").select("doc_id", "text"))
     plain = ["email", "ip", "card", "phone"]
     return found.select(
@@ -69,6 +69,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(personal_data.counted(F.col("spans"), kind).alias(f"n_{kind}") for kind in plain),
         F.sha2(personal_data.written(F.col("spans"), plain), 256).alias("base_sha256"),
         personal_data.written(F.col("spans")).alias("spans"),
+        F.col("spans.score").alias("scores"),
     )
 
 

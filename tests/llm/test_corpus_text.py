@@ -62,6 +62,13 @@ def test_context_words_raise_the_score(spark):
     assert near > far
 
 
+def test_local_phone_numbers_need_a_word_nearby(spark):
+    # Made-up numbers.
+    texts = ["Call 030 1234567 now", "Part 030 1234567 now", "Call me on 01-02-2026", "tel. 0301234567890123457"]
+    found = personal_data.personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r.w for r in found.select(personal_data.written(F.col("spans")).alias("w")).collect()] == ["local_phone:5:16", "", "", ""]
+
+
 def test_page_parts_by_name_and_attribute():
     text = "<article class='overflow-hidden' style='overflow: hidden'><p>story</p>{}</article>"
     for gone in ("<p hidden>x</p>", "<p aria-hidden=true>x</p>", "<p style='display: none'>x</p>", "<div class=post-comments>x</div>", "<div class=main-menu>x</div>", "<div id=page-footer>x</div>"):
@@ -137,7 +144,7 @@ def test_bit_parallel_distance():
         assert hit is not None and hit[0] == edits(pattern, text)
 
 
-def test_benchmark_items_are_found_within_their_budget(spark):
+def test_benchmark_items_are_found_within_their_budget(spark, monkeypatch):
     rng = random.Random(3)
     letters = "abcdefgh "
     items = [(i, "".join(rng.choice(letters) for _ in range(150))) for i in range(6)] + [(9, None), (10, ""), (None, "abc")]
@@ -151,6 +158,8 @@ def test_benchmark_items_are_found_within_their_budget(spark):
     got = {(r.doc_id, r.item_id): r.distance for r in contamination.contaminated(frame, benchmark).collect()}
     assert set(got) == {(1, 0), (2, 1)} and got[1, 0] == 0 and 0 < got[2, 1] <= 4
     assert contamination.contaminated(frame, benchmark.limit(0)).count() == 0
+    monkeypatch.setattr(contamination, "ITEMS_PER_PASS", 1)
+    assert {(r.doc_id, r.item_id): r.distance for r in contamination.contaminated(frame, benchmark).collect()} == got
 
 
 @pytest.fixture(scope="module")
