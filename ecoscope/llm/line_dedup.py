@@ -227,7 +227,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", perc
     earlier one if the Jaccard similarity of their sets of five-word runs (the whole line if shorter; A-Z
     as a-z) is ``percent`` % or more, whether or not that one repeats another in turn. Lines without a
     word repeat nothing. Ids are integers; documents without id or text are not compared. ``links`` is
-    the number of all other lines, earlier or later, that the line is like.
+    the number of all other lines, earlier or later, that the line is like. Ids name one text each: a row
+    that is there twice is one place, and its lines do not repeat each other.
     """
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     source = source.where("id is not null and text <> ''")
