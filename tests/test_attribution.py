@@ -1,6 +1,7 @@
 """Root-cause failures against a plain recount on hand-made attempts and a small graph."""
 
 from ecoscope.operators import attempts as A
+from ecoscope.operators import graph as G
 
 # Edges of a small graph with a cycle (c <-> d) and a self-loop (s).
 EDGES = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "c"), ("e", "a"), ("s", "s"), ("f", "zz")]
@@ -50,3 +51,12 @@ def test_attribution_equals_recount(spark):
     assert got[("e1", "A", "a")] == (2, False)
     assert got[("e1", "B", "a")] == (0, True)
     assert got[("e1", "A", "s")] == (0, True)
+
+
+def test_attribution_counts_what_hubs_do_not_reach(spark, monkeypatch):
+    """From the direct dependencies alone, with one hub, so that most dependencies are listed."""
+    monkeypatch.setattr(G, "HUBS", 1)
+    last = spark.createDataFrame(LAST, "evaluation string, configuration string, package string, status string")
+    edges = spark.createDataFrame(EDGES, "package string, dependency string")
+    got = A.failure_attribution(last, edges).collect()
+    assert {(r["evaluation"], r["configuration"], r["package"]): (r["n_failed_deps"], r["root_cause"]) for r in got} == _brute()
