@@ -36,15 +36,20 @@ BROADCAST_ROWS = 200_000
 SALTS = 16
 
 
-def log_tokens(runs_with_log: DataFrame) -> DataFrame:
-    """(run_id, token): distinct lower-case words, of any length, in each run's log.
+def log_words(runs_with_log: DataFrame) -> DataFrame:
+    """(run_id, words): the distinct lower-case words, of any length, of each row's log.
 
     Colour codes are removed first; digits and punctuation separate words, so
     paths, addresses and numbers do not make run-specific tokens.
     """
     text = F.lower(F.regexp_replace(F.col("log"), r"\x1b\[[0-9;]*[A-Za-z]", " "))
-    words = runs_with_log.select("run_id", F.explode(F.split(text, r"[^\p{L}_]+")).alias("token"))
-    return words.where("token <> ''").dropDuplicates(["run_id", "token"])
+    words = F.array_remove(F.array_distinct(F.split(text, r"[^\p{L}_]+")), "")
+    return runs_with_log.select("run_id", words.alias("words"))
+
+
+def log_tokens(runs_with_log: DataFrame) -> DataFrame:
+    """(run_id, token): the words of ``log_words`` as rows, each once per run."""
+    return log_words(runs_with_log).select("run_id", F.explode("words").alias("token")).dropDuplicates(["run_id", "token"])
 
 
 def fit(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, list]:

@@ -114,3 +114,9 @@ def test_triage_covers_every_unknown_failure(spark, sf001):
     assert out.where(F.col("suggested_reason") == "unknown").count() == 0
     bad = out.where(F.col("confidence").isNotNull() & ((F.col("confidence") <= 0) | (F.col("confidence") > 1.0 + 1e-12)))
     assert bad.count() == 0
+
+
+def test_words_of_a_log_stay_in_one_row(spark):
+    """Colour codes, digits and repeats leave no words; the log is made up for this test."""
+    logs = spark.createDataFrame([(1, "\x1b[31mERROR\x1b[0m error 12 no_file: error"), (2, "1 2"), (3, None)], "run_id long, log string")
+    assert {r["run_id"]: r["words"] for r in S.log_words(logs).collect()} == {1: ["error", "no_file"], 2: [], 3: None}
