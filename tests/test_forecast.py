@@ -145,3 +145,9 @@ def test_all_earlier_successes_count(spark):
     starts = spark.createDataFrame([(f"e{i}", i) for i in range(6)], "evaluation string, eval_start int")
     row = FC.duration_forecast(jobs, durations, starts, m=0.0).where("evaluation = 'e5'").first()
     assert (row["forecast"], row["n_history"]) == (40.0, 5)
+
+
+def test_runs_are_classified_once(spark, sf0001):
+    """The forecast reads written durations several times, not the logs that they come from."""
+    files = results.duration_forecast(spark, sf0001).inputFiles()
+    assert files and not any("log_lines" in name for name in files)
